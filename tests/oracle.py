@@ -43,6 +43,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, list | tuple | np.ndarray):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
