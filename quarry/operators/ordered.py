@@ -82,3 +82,23 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak_col
     return (running_sum(starts, keys, [time_col, tiebreak_col], bucket, "__start", out_col)
             .withColumn(out_col, F.col(out_col).cast("int"))
             .drop("__start", "prev_" + time_col))
+
+
+def carry_last(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], bucket: str,
+               value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the last non-null ``value_col`` of the key at or before each row."""
+    keys, order_cols = list(keys), list(order_cols)
+    in_bucket = (Window.partitionBy(*keys, bucket).orderBy(*order_cols)
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    out = df.withColumn("__local", F.last(value_col, ignorenulls=True).over(in_bucket))
+    # one row per (key, bucket): the bucket's last non-null value, if any
+    summary = (df.groupBy(*keys, bucket)
+               .agg(F.max_by(F.when(F.col(value_col).isNotNull(), F.col(value_col)),
+                             F.when(F.col(value_col).isNotNull(), _order_struct(order_cols)))
+                    .alias("__last")))
+    prior = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, bucket,
+                             F.last("__last", ignorenulls=True).over(prior).alias("__carry"))
+    return (out.join(summary, [*keys, bucket], "left")
+            .withColumn(out_col, F.coalesce(F.col("__local"), F.col("__carry")))
+            .drop("__local", "__carry"))
