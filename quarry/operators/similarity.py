@@ -90,12 +90,12 @@ def _tile_top_k(k: int, margin: float):
         if queries.empty or targets.empty:
             return pd.DataFrame({"vec_id": [], "neighbor_id": [], "cosine": []})
         q = np.vstack(queries["v"].to_numpy()).astype(np.float64)
-        t = np.vstack(targets["v"].to_numpy()).astype(np.float64)
+        t = np.vstack(targets["tv"].to_numpy()).astype(np.float64)
         qn = q / np.linalg.norm(q, axis=1, keepdims=True)
         tn = t / np.linalg.norm(t, axis=1, keepdims=True)
         sims = qn @ tn.T
         qid = queries["id"].to_numpy()
-        tid = targets["id"].to_numpy()
+        tid = targets["tid"].to_numpy()
         sims[qid[:, None] == tid[None, :]] = -np.inf
         out_q, out_t, out_s = [], [], []
         kk = min(k, sims.shape[1])
@@ -132,7 +132,9 @@ def cosine_top_k(vectors: DataFrame, id_col: str, vec_col: str, k: int,
     v = v.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
     queries = v.select("id", "v", F.col("blk").alias("qb"), F.explode(all_blocks).alias("tb"))
-    targets = v.select("id", "v", F.col("blk").alias("tb"), F.explode(all_blocks).alias("qb"))
+    # distinct column names on the target side keep the two cogrouped inputs apart
+    targets = v.select(F.col("id").alias("tid"), F.col("v").alias("tv"), F.col("blk").alias("tb"),
+                       F.explode(all_blocks).alias("qb"))
     margin = 2 * 10.0 ** (-decimals)
     cands = (queries.groupBy("qb", "tb")
              .cogroup(targets.groupBy("qb", "tb"))
