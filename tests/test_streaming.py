@@ -83,3 +83,16 @@ def test_stream_ingest_survives_restart(spark, root):
             sd.run_ingest(spark, source, base, max_files_per_trigger=1)
     got = spark.read.parquet(os.path.join(base, "events")).select(*ae.CLEAN_COLUMNS)
     assert_matches_sql(got, ae.INGEST_APP_EVENTS_SQL, root)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stream_app_sessions_match_batch(spark, folder):
+    # the stream's input arrives in received_at order: stage the table that way
+    work = tempfile.mkdtemp(prefix="quarry-arrivals-")
+    source = os.path.join(work, "source")
+    (spark.read.parquet(os.path.join(path_of(folder), "app_events.parquet"))
+     .orderBy("received_at").coalesce(1).write.parquet(source))
+    base = os.path.join(work, "out")
+    sw.run_device_sessions(spark, source, base)
+    assert_matches_sql(sw.final_device_sessions(spark, source, base), sw.STREAM_APP_SESSIONS_SQL,
+                       path_of(folder))
