@@ -217,6 +217,11 @@ def apply_erasure(spark: SparkSession, table_path: str, updates: DataFrame,
     table = spark.read.parquet(table_path)
     affected_days = (table.join(erased.select("account_id"), "account_id", "left_semi")
                      .select("event_date").distinct())
+    affected_days = affected_days.checkpoint(eager=True)
+    if affected_days.isEmpty():
+        erased.select("account_id", F.current_timestamp().alias("erased_at")) \
+            .write.mode("append").parquet(log_path)
+        return spark.read.parquet(table_path)
     staged = f"{table_path}.__staged"
     (erase(table.join(affected_days, "event_date", "left_semi"), erased)
      .write.mode("overwrite").partitionBy("event_date").parquet(staged))
