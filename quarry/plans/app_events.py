@@ -11,6 +11,7 @@ joins pre-aggregate the log to one row per account first.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,13 +108,18 @@ def write_ingest(raw: DataFrame, table_dir: str) -> tuple[str, str]:
     overwrite: a rerun over the same input replaces the partitions it
     produced instead of appending a second copy.
     """
-    spark = raw.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     events_path, quarantine_path = f"{table_dir}/events", f"{table_dir}/quarantine"
-    (clean_events(raw).repartition("event_date").write.mode("overwrite")
+    # the reason (a JSON parse per row) is computed once and feeds both outputs
+    tagged = raw.withColumn("reason", reject_reason()).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = tagged.where(F.col("reason").isNull()).drop("reason")
+    (normalise(first_deliveries(valid)).select(*CLEAN_COLUMNS).repartition("event_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(events_path))
-    (quarantined(raw).repartition("event_date").write.mode("overwrite")
+    (tagged.where(F.col("reason").isNotNull())
+     .withColumn("event_date", utc_date(F.col("received_at"))).repartition("event_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(quarantine_path))
+    tagged.unpersist()
     return events_path, quarantine_path
 
 
