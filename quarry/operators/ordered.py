@@ -13,10 +13,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Persist ``df``: the row-level window and the bucket summary both read it.
+
+    Without this each branch would recompute (and re-shuffle) the input,
+    because the branches prune different columns and Spark cannot reuse one
+    exchange for both. Memory-and-disk storage is rebuilt from lineage if an
+    executor is lost.
+    """
+    return df if df.is_cached else df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _order_struct(order_cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_cols])
 
@@ -30,6 +42,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     The first row of a key gets nulls.
     """
     keys, order_cols, value_cols = list(keys), list(order_cols), list(value_cols)
+    df = _shared(df)
     in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order_cols)
     out = df
     for c in value_cols:
@@ -88,6 +101,7 @@ def carry_last(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], bu
                value_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the last non-null ``value_col`` of the key at or before each row."""
     keys, order_cols = list(keys), list(order_cols)
+    df = _shared(df)
     in_bucket = (Window.partitionBy(*keys, bucket).orderBy(*order_cols)
                  .rowsBetween(Window.unboundedPreceding, 0))
     out = df.withColumn("__local", F.last(value_col, ignorenulls=True).over(in_bucket))
