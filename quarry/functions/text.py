@@ -38,7 +38,8 @@ def word_ngrams(word_array: Column, n: int) -> Column:
     count = F.size(word_array) - (n - 1)
     grams = F.transform(F.sequence(F.lit(1), count),
                         lambda i: F.array_join(F.slice(word_array, i, n), " "))
-    return F.when(count >= 1, grams).otherwise(F.array().cast("array<string>"))
+    return (F.when(word_array.isNull(), F.lit(None).cast("array<string>"))
+            .when(count >= 1, grams).otherwise(F.array().cast("array<string>")))
 
 
 def collapse_spaces(c: Column) -> Column:
