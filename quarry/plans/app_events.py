@@ -22,6 +22,7 @@ from quarry.functions.urls import query_param, url_path
 from quarry.operators.dedup import keep_first
 from quarry.operators.ordered import gap_sessions, with_previous
 from quarry.operators.quantiles import exact_percentiles
+from quarry.operators.sizing import spread
 from quarry.operators.topk import top_k_per_group
 from quarry.session import run_dir
 from quarry.sources import read_table
@@ -110,7 +111,8 @@ def write_ingest(raw: DataFrame, table_dir: str) -> tuple[str, str]:
     """
     events_path, quarantine_path = f"{table_dir}/events", f"{table_dir}/quarantine"
     # the reason (a JSON parse per row) is computed once and feeds both outputs
-    tagged = raw.withColumn("reason", reject_reason()).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = spread(raw).withColumn("reason", reject_reason()) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     (normalise(first_deliveries(valid)).select(*CLEAN_COLUMNS).repartition("event_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -4,6 +4,7 @@ statistics, web hosts, transcripts and link rank."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,8 +51,10 @@ def dedup_near(spark: SparkSession, root: str, threshold: float = 0.8, n: int =
     """
     docs = _docs(spark, root)
     kept = exact_copies(docs).select("doc_id")
+    # the sets feed the signatures and both sides of the exact check: hash once
     shingles = (docs.join(kept, "doc_id", "left_semi")
-                .select("doc_id", gram_hashes(F.col("text"), n).alias("s")))
+                .select("doc_id", gram_hashes(F.col("text"), n).alias("s"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
     return (minhash_pairs(shingles, "doc_id", "s", threshold)
             .select(F.col("a").alias("doc_a"), F.col("b").alias("doc_b"), "jaccard"))
 

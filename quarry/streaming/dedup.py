@@ -18,11 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.plans.app_events import CLEAN_COLUMNS, DEDUP_SQL, normalise, reject_reason
+from quarry.operators.sizing import spread
 from quarry.session import run_dir
 from quarry.streaming.sources import table_stream
 
@@ -98,7 +100,8 @@ STREAM_APP_DEDUP_SQL = DEDUP_SQL + "SELECT * FROM ev"
 
 def ingest_batch(out: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", reject_reason())
+        tagged = spread(batch).withColumn("reason", reject_reason()) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         valid = tagged.where(F.col("reason").isNull()).drop("reason")
         new = first_arrivals(valid, batch_id, out, "event_id", [F.col("received_at")],
                              "received_at", "24 HOURS", _utc_date)
@@ -107,6 +110,7 @@ def ingest_batch(out: str, quarantine: str) -> Callable[[DataFrame, int], None]:
         _write_partitions(tagged.where(F.col("reason").isNotNull())
                           .withColumn("part_date", _utc_date(F.col("received_at"))),
                           quarantine, batch_id)
+        tagged.unpersist()
     return handle
 
 
