@@ -96,3 +96,32 @@ def test_stream_app_sessions_match_batch(spark, folder):
     sw.run_device_sessions(spark, source, base)
     assert_matches_sql(sw.final_device_sessions(spark, source, base), sw.STREAM_APP_SESSIONS_SQL,
                        path_of(folder))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stream_app_window_counts_match_batch(spark, folder):
+    # the stream's input arrives in received_at order: stage the table that way
+    work = tempfile.mkdtemp(prefix="quarry-arrivals-")
+    source = os.path.join(work, "source")
+    (spark.read.parquet(os.path.join(path_of(folder), "app_events.parquet"))
+     .orderBy("received_at").coalesce(1).write.parquet(source))
+    base = os.path.join(work, "out")
+    sw.run_app_window_counts(spark, source, base)
+    assert_matches_sql(sw.final_app_window_counts(spark, base), sw.STREAM_APP_WINDOW_COUNTS_SQL,
+                       path_of(folder))
+
+
+def test_stream_app_window_counts_survive_restart(spark, root):
+    work = tempfile.mkdtemp(prefix="quarry-restart-")
+    staged = stage_arrivals(spark, root, "app_events", "received_at", 4, os.path.join(work, "st"))
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    base = os.path.join(work, "out")
+    for i, piece in enumerate(staged):
+        for f in os.listdir(piece):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(piece, f), os.path.join(source, f"arrival-{i:03d}.parquet"))
+        # stopped and started again after every arrival
+        sw.run_app_window_counts(spark, source, base, max_files_per_trigger=1)
+    assert_matches_sql(sw.final_app_window_counts(spark, base), sw.STREAM_APP_WINDOW_COUNTS_SQL,
+                       root)
