@@ -108,6 +108,25 @@ def benchmark_overlap(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
                     (F.col("shared") / F.col("item_grams")).alias("overlap")))
 
 
+BENCHMARK_OVERLAP_SQL = r"""
+WITH w AS (SELECT 'd' AS side, doc_id AS id,
+                  list_transform(regexp_extract_all(text, '[\p{L}\p{Nd}]+'), lambda x: lower(x)) AS w
+           FROM documents WHERE text IS NOT NULL
+           UNION ALL
+           SELECT 'b', item_id, list_transform(regexp_extract_all(text, '[\p{L}\p{Nd}]+'),
+                                               lambda x: lower(x))
+           FROM benchmark WHERE text IS NOT NULL),
+g AS (SELECT DISTINCT side, id, array_to_string(list_slice(w, i, i + 7), ' ') AS gram
+      FROM (SELECT side, id, w, unnest(range(1, len(w) - 6)) AS i FROM w WHERE len(w) >= 8)),
+items AS (SELECT id AS item_id, gram FROM g WHERE side = 'b'),
+sizes AS (SELECT item_id, COUNT(*) AS item_grams FROM items GROUP BY 1),
+shared AS (SELECT d.id AS doc_id, i.item_id, COUNT(*) AS shared
+           FROM g d JOIN items i ON d.gram = i.gram WHERE d.side = 'd' GROUP BY 1, 2)
+SELECT doc_id, item_id, shared, item_grams, shared / item_grams AS overlap
+FROM shared JOIN sizes USING (item_id)
+"""
+
+
 def quality_by_label(spark: SparkSession, root: str) -> DataFrame:
     """Length, word count and repeated-line share of documents by quality and toxicity."""
     labels = read_table(spark, root, "labels").select("doc_id", "quality", "toxic")

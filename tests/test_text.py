@@ -151,3 +151,9 @@ def test_page_link_rank_brute_force(spark, folder):
     for i in ids:
         assert abs(got[i][1] - r[index[i]]) < 1e-9
         assert got[i][2] == inl.get(i, 0)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_benchmark_overlap_matches_sql(spark, folder):
+    assert_matches_sql(tx.benchmark_overlap(spark, path_of(folder)), tx.BENCHMARK_OVERLAP_SQL,
+                       path_of(folder))
