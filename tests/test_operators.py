@@ -154,3 +154,17 @@ def test_time_helpers(spark):
                   whole_seconds(F.col("a"), F.col("b")).alias("s"),
                   whole_seconds(F.col("b"), F.col("a")).alias("neg")).first()
     assert (str(r["d"]), str(r["w"]), r["s"], r["neg"]) == ("2026-03-01", "2026-02-23", 1, -2)
+
+
+def test_bipartite_components_on_long_chain_and_star(spark):
+    from quarry.operators.graph import bipartite_min_label
+    # made-up links: a 120-account chain joined through shared devices, plus a star
+    links = [(f"d{i}", 1000 - i) for i in range(120)] + [(f"d{i}", 1000 - i - 1) for i in range(120)]
+    links += [("hub", 5000 + i) for i in range(30)] + [("hub", 4999)]
+    df = spark.createDataFrame(links, "device STRING, account BIGINT")
+    devices, accounts = bipartite_min_label(df, "device", "account")
+    dl = {r["node"]: r["label"] for r in devices.collect()}
+    al = {r["node"]: r["label"] for r in accounts.collect()}
+    assert set(dl.values()) == {1000 - 120, 4999}
+    assert all(al[a] == 880 for a in range(880, 1001))
+    assert dl["hub"] == 4999 and all(al[5000 + i] == 4999 for i in range(30))
