@@ -130,7 +130,7 @@ def test_page_link_rank_brute_force(spark, folder):
         for m in pat.finditer(html):
             href = m.group(1) if m.group(1) else (m.group(2) if m.group(2) else m.group(3))
             target = urldefrag(urljoin(url, href or ""))[0]
-            if target in node_of and node_of[target] != node_of[url]:
+            if target in node_of:
                 edges.add((node_of[url], node_of[target]))
     n = len(ids)
     out = np.zeros(n)
