@@ -328,6 +328,51 @@ FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1
 """
 
 
+def pricing_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Billed, shipped and returned business per (return flag, line status).
+
+    Quantities, base price, price after discount and charge (after discount,
+    plus tax) summed over all lines, with average quantity, price and
+    discount. Money is summed as exact integers (cents, ten-thousandths and
+    millionths of a unit) in DECIMAL(38, 0), so totals neither depend on the
+    order partitions are combined in nor overflow at warehouse scale. With a
+    handful of groups, each task pre-aggregates its lines and the shuffle
+    carries a few rows per task.
+    """
+    li = _t(spark, root, "lineitem")
+    base = cents("l_extendedprice").cast("decimal(38,0)")
+    after_disc = F.lit(100).cast("decimal(38,0)") - cents("l_discount")
+    plus_tax = F.lit(100).cast("decimal(38,0)") + cents("l_tax")
+    return (li.groupBy(F.col("l_returnflag").alias("return_flag"),
+                       F.col("l_linestatus").alias("line_status"))
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.sum("l_quantity").alias("sum_qty"),
+                 F.sum(base).alias("sum_base_cents"),
+                 F.sum(base * after_disc).alias("sum_disc_price_e4"),
+                 F.sum(base * after_disc * plus_tax).alias("sum_charge_e6"),
+                 F.avg("l_quantity").alias("avg_qty"),
+                 F.avg("l_extendedprice").alias("avg_price"),
+                 F.avg("l_discount").alias("avg_disc")))
+
+
+PRICING_SUMMARY_SQL = """
+SELECT l_returnflag AS return_flag, l_linestatus AS line_status,
+       COUNT(*) AS line_count, SUM(l_quantity) AS sum_qty,
+       CAST(SUM(CAST(round(l_extendedprice * 100) AS HUGEINT)) AS DECIMAL(38, 0))
+         AS sum_base_cents,
+       CAST(SUM(CAST(round(l_extendedprice * 100) AS HUGEINT)
+                * (100 - CAST(round(l_discount * 100) AS HUGEINT))) AS DECIMAL(38, 0))
+         AS sum_disc_price_e4,
+       CAST(SUM(CAST(round(l_extendedprice * 100) AS HUGEINT)
+                * (100 - CAST(round(l_discount * 100) AS HUGEINT))
+                * (100 + CAST(round(l_tax * 100) AS HUGEINT))) AS DECIMAL(38, 0))
+         AS sum_charge_e6,
+       AVG(l_quantity) AS avg_qty, AVG(l_extendedprice) AS avg_price,
+       AVG(l_discount) AS avg_disc
+FROM lineitem GROUP BY 1, 2
+"""
+
+
 def median_order_value(spark: SparkSession, root: str) -> DataFrame:
     """Exact median and 90th percentile of order value per market segment."""
     orders = _t(spark, root, "orders").where(F.col("o_totalprice").isNotNull()) \

@@ -32,7 +32,8 @@ def _norm(v):
             return None
         return round(float(v), 9 - int(math.floor(math.log10(abs(v)))) if v else 0) if v else 0.0
     if isinstance(v, decimal.Decimal):
-        return _norm(float(v))
+        # whole-number decimals are exact integer sums: compare them exactly
+        return int(v) if v == v.to_integral_value() else _norm(float(v))
     if isinstance(v, np.integer):
         return int(v)
     if isinstance(v, pd.Timestamp):

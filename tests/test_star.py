@@ -18,6 +18,7 @@ CASES = [
     (star.top_customers_per_nation, star.TOP_CUSTOMERS_PER_NATION_SQL),
     (star.same_nation_supply, star.SAME_NATION_SUPPLY_SQL),
     (star.star_key_checks, star.STAR_KEY_CHECKS_SQL),
+    (star.pricing_summary, star.PRICING_SUMMARY_SQL),
 ]
 
 
