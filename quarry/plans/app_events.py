@@ -358,6 +358,39 @@ SELECT flag, COUNT(*) AS events, COUNT(DISTINCT device_id) AS devices,
 FROM x WHERE flag IS NOT NULL GROUP BY flag
 """
 
+def app_version_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Daily events and devices per app version and platform, with each
+    version's share of the devices that reported any version on that
+    platform and day (web events carry no version and are left out).
+
+    Both distinct counts start from the same first deliveries; Spark
+    de-duplicates (group, device) map-side before each shuffle, so a busy
+    device costs one row per group, not one per event.
+    """
+    ev = deduped(spark, root, "platform", "app_version", "device_id")
+    v = ev.where(F.col("app_version").isNotNull()).select(
+        utc_date(F.col("received_at")).alias("day"), "platform", "app_version", "device_id")
+    per_version = v.groupBy("day", "platform", "app_version").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("device_id").alias("devices"))
+    per_platform = v.groupBy("day", "platform").agg(
+        F.count_distinct("device_id").alias("platform_devices"))
+    return (per_version.join(per_platform, ["day", "platform"])
+            .select("day", "platform", "app_version", "events", "devices", "platform_devices",
+                    (F.col("devices") / F.col("platform_devices")).alias("share")))
+
+
+APP_VERSION_ADOPTION_SQL = f"""
+{DEDUP_SQL},
+v AS (SELECT {DAY_SQL} AS day, platform, app_version, device_id FROM ev
+      WHERE app_version IS NOT NULL),
+t AS (SELECT day, platform, COUNT(DISTINCT device_id) AS platform_devices FROM v GROUP BY 1, 2)
+SELECT v.day, v.platform, app_version, COUNT(*) AS events,
+       COUNT(DISTINCT device_id) AS devices, max(platform_devices) AS platform_devices,
+       COUNT(DISTINCT device_id) / max(platform_devices) AS share
+FROM v JOIN t ON v.day = t.day AND v.platform = t.platform
+GROUP BY 1, 2, 3
+"""
+
 # ------------------------------------------------------------- activity ---
 
 

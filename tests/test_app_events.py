@@ -13,6 +13,7 @@ CASES = [
     (ae.latency_by_platform, ae.LATENCY_BY_PLATFORM_SQL),
     (ae.error_codes_daily, ae.ERROR_CODES_DAILY_SQL),
     (ae.feature_flag_usage, ae.FEATURE_FLAG_USAGE_SQL),
+    (ae.app_version_adoption, ae.APP_VERSION_ADOPTION_SQL),
     (ae.activity_by_plan_country, ae.ACTIVITY_BY_PLAN_COUNTRY_SQL),
     (ae.late_arrival_report, ae.LATE_ARRIVAL_REPORT_SQL),
     (ae.top_paths_daily, ae.TOP_PATHS_DAILY_SQL),
