@@ -88,19 +88,31 @@ def to_df(spark, rows):
             .withColumn("day", F.floor(F.col("sec") / 86400)))
 
 
-def test_gap_sessions_across_day_buckets(spark):
+# None keeps the default bound (no group is split at this size); small bounds
+# split the hot device's days into many time slices
+SPLITS = [None, 7, 1]
+
+
+@pytest.mark.parametrize("max_rows", SPLITS)
+def test_gap_sessions_across_day_buckets(spark, max_rows):
     rows = hot_key_rows()
     got = {r["eid"]: r["session_index"] for r in
-           gap_sessions(to_df(spark, rows), ["dev"], "t", "eid", 1800 * 1_000_000, "day").collect()}
+           gap_sessions(to_df(spark, rows), ["dev"], "t", "eid", 1800 * 1_000_000, "day",
+                        max_group_rows=max_rows).collect()}
     assert got == brute_sessions(rows, 1800)
 
 
-def test_with_previous_and_running_sum(spark):
+@pytest.mark.parametrize("max_rows", SPLITS)
+def test_with_previous_and_running_sum(spark, max_rows):
     rows = hot_key_rows(3, 10)
+    # repeated timestamps inside one slice
+    rows += [("hot", rows[0][1], 10_000 + i, "a") for i in range(5)]
     df = to_df(spark, rows).withColumn("one", F.lit(1))
     prev = {r["eid"]: r["prev_eid"] for r in
-            with_previous(df, ["dev"], ["t", "eid"], "day", ["eid"]).collect()}
-    run = {r["eid"]: r["n"] for r in running_sum(df, ["dev"], ["t", "eid"], "day", "one", "n").collect()}
+            with_previous(df, ["dev"], ["t", "eid"], "day", ["eid"],
+                          max_group_rows=max_rows).collect()}
+    run = {r["eid"]: r["n"] for r in running_sum(df, ["dev"], ["t", "eid"], "day", "one", "n",
+                                                  max_group_rows=max_rows).collect()}
     for dev in ("hot", "cold"):
         seq = sorted((r for r in rows if r[0] == dev), key=lambda r: (r[1], r[2]))
         for i, r in enumerate(seq):
@@ -108,12 +120,14 @@ def test_with_previous_and_running_sum(spark):
             assert run[r[2]] == i + 1
 
 
-def test_carry_last_skips_nulls_and_empty_buckets(spark):
+@pytest.mark.parametrize("max_rows", SPLITS)
+def test_carry_last_skips_nulls_and_empty_buckets(spark, max_rows):
     rows = hot_key_rows(4, 6)
     rows = [r if r[1] // 86400 != 2 else (r[0], r[1], r[2], None) for r in rows]
     df = to_df(spark, rows)
     got = {r["eid"]: r["last_tag"] for r in
-           carry_last(df, ["dev"], ["t", "eid"], "day", "tag", "last_tag").collect()}
+           carry_last(df, ["dev"], ["t", "eid"], "day", "tag", "last_tag",
+                      max_group_rows=max_rows).collect()}
     for dev in ("hot", "cold"):
         last = None
         for r in sorted((r for r in rows if r[0] == dev), key=lambda r: (r[1], r[2])):
