@@ -4,8 +4,8 @@
 signatures and banding (locality-sensitive hashing) and then checks each
 candidate exactly, so only truly similar pairs are returned.
 ``cosine_top_k`` computes exact nearest neighbours by tiling the vectors into
-blocks: every (query block, target block) tile is one pandas task that does
-a matrix product and keeps only each query's best candidates.
+blocks: every unordered pair of blocks is one pandas task that does one
+matrix product and keeps each vector's best candidates in both directions.
 """
 
 from __future__ import annotations
@@ -85,34 +85,47 @@ def minhash_pairs(docs: DataFrame, id_col: str, set_col: str, threshold: float,
             .where(F.col("jaccard") >= threshold))
 
 
+def _best(sims: np.ndarray, qid: np.ndarray, tid: np.ndarray, k: int, margin: float):
+    """(query, target, cosine) of each query row's candidates: every target
+    within ``margin`` of the row's k-th best, so rounding cannot change the
+    top k."""
+    kk = min(k, sims.shape[1])
+    if kk == 0 or sims.shape[0] == 0:
+        return qid[:0], tid[:0], np.zeros(0)
+    cut = np.partition(sims, -kk, axis=1)[:, -kk]
+    r, c = np.nonzero((sims >= (cut - margin)[:, None]) & np.isfinite(sims))
+    return qid[r], tid[c], sims[r, c]
+
+
 def _tile_top_k(k: int, margin: float):
-    def run(queries: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or targets.empty:
-            return pd.DataFrame({"vec_id": [], "neighbor_id": [], "cosine": []})
-        q = np.vstack(queries["v"].to_numpy()).astype(np.float64)
-        t = np.vstack(targets["tv"].to_numpy()).astype(np.float64)
-        qn = q / np.linalg.norm(q, axis=1, keepdims=True)
-        tn = t / np.linalg.norm(t, axis=1, keepdims=True)
-        sims = qn @ tn.T
-        qid = queries["id"].to_numpy()
-        tid = targets["tid"].to_numpy()
-        sims[qid[:, None] == tid[None, :]] = -np.inf
-        out_q, out_t, out_s = [], [], []
-        kk = min(k, sims.shape[1])
-        for r in range(sims.shape[0]):
-            row = sims[r]
-            if kk == 0:
-                continue
-            cut = np.partition(row, -kk)[-kk]
-            # keep every candidate that could still rank in the top k after rounding
-            sel = np.nonzero(row >= cut - margin)[0]
-            sel = sel[np.isfinite(row[sel])]
-            out_q.extend([qid[r]] * len(sel))
-            out_t.extend(tid[sel])
-            out_s.extend(row[sel])
-        return pd.DataFrame({"vec_id": np.asarray(out_q, dtype=np.int64),
-                             "neighbor_id": np.asarray(out_t, dtype=np.int64),
-                             "cosine": np.asarray(out_s, dtype=np.float64)})
+    def unit(vs: pd.Series) -> np.ndarray:
+        m = np.vstack(vs.to_numpy()).astype(np.float64)
+        return m / np.linalg.norm(m, axis=1, keepdims=True)
+
+    def run(tile: pd.DataFrame) -> pd.DataFrame:
+        left, right = tile[tile["side"] == 0], tile[tile["side"] == 1]
+        lid = left["id"].to_numpy()
+        parts = []
+        if len(left):
+            lv = unit(left["v"])
+            if tile["ti"].iat[0] == tile["tj"].iat[0]:
+                # a block against itself: one product, no pair with itself
+                sims = lv @ lv.T
+                sims[lid[:, None] == lid[None, :]] = -np.inf
+                parts.append(_best(sims, lid, lid, k, margin))
+            elif len(right):
+                rid = right["id"].to_numpy()
+                sims = lv @ unit(right["v"]).T
+                # the one product serves both directions of the block pair
+                parts.append(_best(sims, lid, rid, k, margin))
+                parts.append(_best(sims.T, rid, lid, k, margin))
+        if not parts:
+            return pd.DataFrame({"vec_id": np.zeros(0, np.int64),
+                                 "neighbor_id": np.zeros(0, np.int64),
+                                 "cosine": np.zeros(0)})
+        return pd.DataFrame({"vec_id": np.concatenate([p[0] for p in parts]).astype(np.int64),
+                             "neighbor_id": np.concatenate([p[1] for p in parts]).astype(np.int64),
+                             "cosine": np.concatenate([p[2] for p in parts]).astype(np.float64)})
     return run
 
 
@@ -122,22 +135,25 @@ def cosine_top_k(vectors: DataFrame, id_col: str, vec_col: str, k: int,
 
     Neighbours are ranked by cosine rounded to ``decimals`` places (descending),
     then by id. Vectors are split into blocks of about ``block_rows``; each
-    tile (query block, target block) is scored in one task and keeps only
-    each query's best candidates, so no row per pair is ever produced.
+    unordered pair of blocks is scored in one task with one matrix product
+    that serves both directions, keeping only each vector's best candidates,
+    so no row per pair is ever produced.
     Returns (vec_id, rank, neighbor_id, cosine).
     """
     v = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"))
     n = v.count()
     blocks = max(1, -(-n // block_rows))
     v = v.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = v.select("id", "v", F.col("blk").alias("qb"), F.explode(all_blocks).alias("tb"))
-    # distinct column names on the target side keep the two cogrouped inputs apart
-    targets = v.select(F.col("id").alias("tid"), F.col("v").alias("tv"), F.col("blk").alias("tb"),
-                       F.explode(all_blocks).alias("qb"))
+    # tile (i, j) with i <= j holds block i as side 0 and, when j > i, block j
+    # as side 1: each vector is copied once per block, and each unordered
+    # block pair is scored in one task
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("o")
+    copies = v.select("id", "v", "blk", other)
+    tiles = copies.select(
+        "id", "v", F.least("blk", "o").alias("ti"), F.greatest("blk", "o").alias("tj"),
+        F.when(F.col("blk") <= F.col("o"), 0).otherwise(1).alias("side"))
     margin = 2 * 10.0 ** (-decimals)
-    cands = (queries.groupBy("qb", "tb")
-             .cogroup(targets.groupBy("qb", "tb"))
+    cands = (tiles.groupBy("ti", "tj")
              .applyInPandas(_tile_top_k(k, margin),
                             "vec_id BIGINT, neighbor_id BIGINT, cosine DOUBLE"))
     ranked = top_k_per_group(cands, ["vec_id"],
