@@ -102,6 +102,13 @@ def quarantined(raw: DataFrame) -> DataFrame:
             .withColumn("event_date", utc_date(F.col("received_at"))))
 
 
+def by_day_files(df: DataFrame) -> DataFrame:
+    """Group rows by ``event_date`` for a day-partitioned write, without one
+    task per day: the rebalance lets adaptive execution split a large day
+    into several tasks (files) of the advisory size and merge small days."""
+    return df.hint("rebalance", "event_date")
+
+
 def write_ingest(raw: DataFrame, table_dir: str) -> tuple[str, str]:
     """Write the clean table and the quarantine below ``table_dir``.
 
@@ -114,11 +121,11 @@ def write_ingest(raw: DataFrame, table_dir: str) -> tuple[str, str]:
     tagged = spread(raw).withColumn("reason", reject_reason()) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    (normalise(first_deliveries(valid)).select(*CLEAN_COLUMNS).repartition("event_date")
+    (normalise(first_deliveries(valid)).select(*CLEAN_COLUMNS).transform(by_day_files)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(events_path))
     (tagged.where(F.col("reason").isNotNull())
-     .withColumn("event_date", utc_date(F.col("received_at"))).repartition("event_date")
+     .withColumn("event_date", utc_date(F.col("received_at"))).transform(by_day_files)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(quarantine_path))
     tagged.unpersist()
@@ -233,8 +240,8 @@ def apply_erasure(spark: SparkSession, table_path: str, updates: DataFrame,
     staged = f"{table_path}.__staged"
     (erase(table.join(affected_days, "event_date", "left_semi"), erased)
      .write.mode("overwrite").partitionBy("event_date").parquet(staged))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (spark.read.parquet(staged).write.mode("overwrite").partitionBy("event_date")
+    (spark.read.parquet(staged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
      .parquet(table_path))
     (erased.select("account_id", F.current_timestamp().alias("erased_at"))
      .write.mode("append").parquet(log_path))
@@ -245,7 +252,7 @@ def erase_deleted_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Build the event table, erase accounts deleted in the change feed, return it."""
     base = run_dir(spark, "erase_deleted_accounts")
     table_path = f"{base}/events"
-    (erasable_events(raw_events(spark, root)).repartition("event_date").write.mode("overwrite")
+    (erasable_events(raw_events(spark, root)).transform(by_day_files).write.mode("overwrite")
      .partitionBy("event_date").parquet(table_path))
     updates = keep_first(read_table(spark, root, "account_updates"), ["change_id"],
                          [F.col("change_id")])
