@@ -173,6 +173,36 @@ FROM l WHERE op IN ('s', 'c', 'u')
 """
 
 
+def plan_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often accounts move from one plan to another between consecutive
+    versions of their type-2 history (snapshot, then the change feed in
+    commit order), with the number of distinct accounts making each move.
+
+    Plans are trimmed and lower-cased; a missing plan counts as 'unknown'.
+    The window runs per account over its versions, a handful of rows each.
+    """
+    hist = account_history(read_table(spark, root, "accounts"), changes(spark, root))
+    plan = F.coalesce(F.lower(F.trim("plan")), F.lit("unknown"))
+    w = Window.partitionBy("account_id").orderBy("version")
+    moves = (hist.select("account_id", plan.alias("to_plan"),
+                         F.lag(plan).over(w).alias("from_plan"))
+             .where(F.col("from_plan").isNotNull() & (F.col("from_plan") != F.col("to_plan"))))
+    return (moves.groupBy("from_plan", "to_plan")
+            .agg(F.count(F.lit(1)).alias("transitions"),
+                 F.count_distinct("account_id").alias("accounts")))
+
+
+PLAN_TRANSITIONS_SQL = f"""
+WITH h AS ({ACCOUNT_HISTORY_SCD2_SQL}),
+t AS (SELECT account_id, coalesce(lower(trim(plan)), 'unknown') AS to_plan,
+             lag(coalesce(lower(trim(plan)), 'unknown'))
+               OVER (PARTITION BY account_id ORDER BY version) AS from_plan
+      FROM h)
+SELECT from_plan, to_plan, COUNT(*) AS transitions, COUNT(DISTINCT account_id) AS accounts
+FROM t WHERE from_plan IS NOT NULL AND from_plan <> to_plan GROUP BY 1, 2
+"""
+
+
 def shared_emails(spark: SparkSession, root: str) -> DataFrame:
     """E-mail addresses (trimmed, lower-cased) held by more than one account."""
     acc = read_table(spark, root, "accounts").select(

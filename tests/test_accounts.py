@@ -13,6 +13,7 @@ CASES = [
     (acc.shared_emails, acc.SHARED_EMAILS_SQL),
     (acc.referral_depth, acc.REFERRAL_DEPTH_SQL),
     (acc.identity_graph, acc.IDENTITY_GRAPH_SQL),
+    (acc.plan_transitions, acc.PLAN_TRANSITIONS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 ODD = os.path.join(os.path.dirname(data_root("sf0.01")), "odd")
