@@ -13,7 +13,7 @@ further into equal slices of the range of its first order column, so even a
 key with a third of all rows inside one bucket is spread over many tasks.
 Only such hot groups are listed (at most ``rows / max_group_rows`` of them),
 and that list is what gets broadcast; it is checkpointed into the shared
-checkpoint folder (``spark.checkpoint.dir``), which must be set.
+checkpoint folder (``spark.checkpoint.dir``) when one is set.
 """
 
 from __future__ import annotations
@@ -77,8 +77,10 @@ def _split_hot(df: DataFrame, keys: Sequence[str], order_col: str, bucket: str,
     part = F.floor((t - F.col("__lo")).cast("double") / span * F.col("__parts"))
     # At most rows / max_rows groups can exceed max_rows rows, so the list is
     # small; it is checkpointed (one pass over the persisted input) so that
-    # every branch below reads it instead of re-aggregating the input.
-    hot = hot.checkpoint(eager=True)
+    # every branch below reads it instead of re-aggregating the input. With
+    # no checkpoint folder set, each branch aggregates it again.
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        hot = hot.checkpoint(eager=True)
     return (df.join(F.broadcast(hot), [*keys, bucket], "left")
             .withColumn("__bk", F.col(bucket).cast("bigint") * F.lit(MAX_SPLITS)
                         + F.least(F.coalesce(part, F.lit(0)), F.lit(MAX_SPLITS - 1))
