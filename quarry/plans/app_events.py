@@ -598,6 +598,54 @@ FROM s GROUP BY 1, 2
 """
 
 
+def search_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of session start: device sessions, sessions with a search, and
+    search sessions with a purchase after their first search, with the rate.
+
+    Sessions come from the hot-key-tolerant session numbering; each session
+    is then reduced to its start and the positions (event_time, event_id) of
+    its first search and last purchase, so the daily totals are a small
+    aggregate over one row per session.
+    """
+    return daily_search_conversion(sessionized(spark, root, "event_name"))
+
+
+def daily_search_conversion(s: DataFrame) -> DataFrame:
+    """The daily totals of :func:`search_conversion` from session-numbered
+    events (device_id, session_index, event_time, event_id, event_name)."""
+    name, pos = event_name(), F.struct("event_time", "event_id")
+    per = (s.groupBy("device_id", "session_index")
+           .agg(F.min("event_time").alias("started_at"),
+                F.min(F.when(name == "search", pos)).alias("first_search"),
+                F.max(F.when(name == "purchase", pos)).alias("last_purchase")))
+    searched = F.col("first_search").isNotNull()
+    converted = searched & F.coalesce(F.col("last_purchase") > F.col("first_search"),
+                                      F.lit(False))
+    return (per.groupBy(utc_date(F.col("started_at")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count_if(searched).alias("search_sessions"),
+                 F.count_if(converted).alias("converted_sessions"))
+            .withColumn("conversion_rate",
+                        F.when(F.col("search_sessions") > 0,
+                               F.col("converted_sessions") / F.col("search_sessions"))))
+
+
+SEARCH_CONVERSION_SQL = SESSIONS_SQL + f""",
+p AS (SELECT *, row_number() OVER (PARTITION BY device_id, session_index
+                                   ORDER BY event_time, event_id) AS pos FROM s),
+g AS (SELECT device_id, session_index, min(event_time) AS st,
+             min(pos) FILTER (WHERE {NAME_SQL} = 'search') AS fs,
+             max(pos) FILTER (WHERE {NAME_SQL} = 'purchase') AS lp
+      FROM p GROUP BY 1, 2)
+SELECT CAST(timezone('UTC', st) AS DATE) AS day, COUNT(*) AS sessions,
+       COUNT(fs) AS search_sessions,
+       COUNT(*) FILTER (WHERE lp > fs) AS converted_sessions,
+       CASE WHEN COUNT(fs) > 0 THEN (COUNT(*) FILTER (WHERE lp > fs)) / COUNT(fs) END
+         AS conversion_rate
+FROM g GROUP BY 1
+"""
+
+
 def event_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often one event type directly follows another on a device within 30 minutes."""
     ev = (deduped(spark, root, "device_id", "event_time", "event_name")
