@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, language_id, near_dedup, passages, token_counts as pieces, url_filter, vector_index, warc
+from quarry.llm import bpe, language_id, leaks, near_dedup, passages, quality
+from quarry.llm import token_counts as pieces
+from quarry.llm import url_filter, vector_index, warc
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -74,6 +76,27 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that a smaller document's passages cover, and what is left."""
-    cut = passages.remove_repeated_passages(read_table(spark, root, "documents"))
+    cut = passages.remove_repeated_passages(
+        read_table(spark, root, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed",
                       F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and how much of it they hold."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = leaks.with_leaks(docs, read_table(spark, root, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def quality_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The given labels as faults: (doc_id, low_quality, toxic)."""
+    return read_table(spark, root, "labels").select(
+        "doc_id", (F.col("quality") == 0).alias("low_quality"), (F.col("toxic") == 1).alias("toxic"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of low quality or toxic, and whether to keep it."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "source", "lang")
+    judged = quality.judge_documents(docs, quality_labels(spark, root), F.col("source"), F.col("lang"))
+    return judged.select("doc_id", "source", "p_low_quality", "p_toxic", (~F.col("rejected")).alias("kept"))

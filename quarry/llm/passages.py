@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quarry.llm.batches import slices
 from quarry.llm.hashing import run_hashes, word_hashes, words
@@ -31,19 +32,20 @@ DOCS_PER_SHARD = 200
 EXCERPTS_PER_TASK = 20_000
 
 
-def anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and position of the anchor of each run of PASSAGE_WORDS words."""
+def anchors(hashes: np.ndarray) -> np.ndarray:
+    """The anchor of each run of PASSAGE_WORDS words."""
     if len(hashes) < PASSAGE_WORDS:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    runs = run_hashes(hashes, ANCHOR_WORDS)
-    views = np.lib.stride_tricks.sliding_window_view(runs, PASSAGE_WORDS - ANCHOR_WORDS + 1)
-    at = views.argmin(axis=1) + np.arange(len(views))
-    return runs[at], at
+        return np.zeros(0, np.uint64)
+    least, width = run_hashes(hashes, ANCHOR_WORDS), 1
+    while width < (total := PASSAGE_WORDS - ANCHOR_WORDS + 1):  # minima of ever wider views
+        step = min(width, total - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return least
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        found = [np.unique(anchors(word_hashes(words(t.as_py())))[0]) for t in batch.column(2)]
+        found = [np.unique(anchors(word_hashes(words(t.as_py())))) for t in batch.column(2)]
         of = np.repeat(np.arange(len(found)), [len(f) for f in found])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(of)), batch.column(1).take(pa.array(of)),
@@ -56,11 +58,11 @@ def _excerpt_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         out = []
         for doc, h, text, shared in zip(*(batch.column(i) for i in range(4))):
             tokens = words(text.as_py())
-            anchor, at = anchors(word_hashes(tokens))
+            anchor = anchors(word_hashes(tokens))
             start = np.flatnonzero(np.isin(anchor, shared.values.to_numpy().view(np.uint64)))
             if not len(start):
                 continue
-            first = np.flatnonzero(np.r_[True, (np.diff(start) > 1) | (np.diff(at[start]) != 0)])
+            first = np.flatnonzero(np.r_[True, (np.diff(start) > 1) | (anchor[start[1:]] != anchor[start[:-1]])])
             for i, j in zip(start[first], start[np.r_[first[1:], len(start)] - 1]):
                 out.append((doc.as_py(), h.as_py(), anchor[i].view(np.int64), int(i),
                             b" ".join(tokens[i:j + PASSAGE_WORDS])))
@@ -140,22 +142,25 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], names=["doc_id", "h", "start", "end"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        rows = []
-        for text, copy, spans in zip(*(batch.column(i) for i in (1, 2, 3))):
-            tokens = words(text.as_py())
-            keep = np.ones(len(tokens), bool)
-            if copy.as_py() and len(tokens) >= PASSAGE_WORDS:
-                keep[:] = False
-            for span in spans.as_py() or ():
-                keep[span["start"]:span["end"]] = False
-            kept = tokens if keep.all() else [tokens[i] for i in np.flatnonzero(keep)]
-            rows.append((len(tokens), len(tokens) - len(kept), b" ".join(kept).decode("utf-8", "replace")))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array([r[i] for r in rows], t) for i, t in enumerate(
-                (pa.int64(), pa.int64(), pa.string())))],
-            names=["doc_id", "n_words", "n_removed", "kept_text"])
+def _cut(columns: list[str], text_col: str):
+    """Cut the spans in the last column out of the texts; all of a text if it is a copy."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = []
+            for text, copy, spans in zip(batch.column(columns.index(text_col)), *batch.columns[-2:]):
+                tokens = words(text.as_py())
+                keep = np.ones(len(tokens), bool)
+                if copy.as_py() and len(tokens) >= PASSAGE_WORDS:
+                    keep[:] = False
+                for span in spans.as_py() or ():
+                    keep[span["start"]:span["end"]] = False
+                kept = tokens if keep.all() else [tokens[i] for i in np.flatnonzero(keep)]
+                rows.append((len(tokens), len(tokens) - len(kept), b" ".join(kept).decode("utf-8", "replace")))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-2], *(pa.array([r[i] for r in rows], t) for i, t in enumerate(
+                    (pa.int64(), pa.int64(), pa.string())))],
+                names=[*columns, "n_words", "n_removed", "kept_text"])
+    return run
 
 
 def _recurring(excerpts: DataFrame) -> DataFrame:
@@ -169,14 +174,17 @@ def _recurring(excerpts: DataFrame) -> DataFrame:
 def locate(excerpts: DataFrame, passages: DataFrame, shards: int) -> DataFrame:
     """Spans (doc_id, h, start, end) of ``excerpts`` that a smaller document has as well."""
     shard = F.pmod("anchor", F.lit(shards)).alias("shard")
-    parts = (excerpts.groupBy(shard).agg(F.count(F.lit(1)).alias("n"))
-             .select("shard", F.ceil(F.col("n") / EXCERPTS_PER_TASK).cast("int").alias("parts")))
-    found = (passages.withColumn("shard", shard).join(parts, "shard")
-             .select("shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+    # shards with over a ten-thousandth of the excerpts, of which there can't be more than that
+    most = max(EXCERPTS_PER_TASK, excerpts.count() // 10_000)
+    busy = F.broadcast(excerpts.groupBy(shard).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
+                       .select("shard", F.ceil(F.col("n") / most).cast("int").alias("parts")).checkpoint())
+    parts = F.coalesce("parts", F.lit(1))
+    found = (passages.withColumn("shard", shard).join(busy, "shard", "left")
+             .select("shard", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
                      F.lit(False).alias("is_excerpt"), "doc_id", F.lit(0).cast("long").alias("h"),
                      F.lit(0).alias("start"), "words"))
-    searched = (excerpts.withColumn("shard", shard).join(parts, "shard")
-                .select("shard", F.pmod(F.xxhash64("doc_id", "h", "start"), "parts").cast("int").alias("part"),
+    searched = (excerpts.withColumn("shard", shard).join(busy, "shard", "left")
+                .select("shard", F.pmod(F.xxhash64("doc_id", "h", "start"), parts).cast("int").alias("part"),
                         F.lit(True).alias("is_excerpt"), "doc_id", "h", "start", "words"))
     part = F.concat_ws("/", "shard", "part").alias("part")
     return (found.unionByName(searched).select(part, "is_excerpt", "doc_id", "h", "start", "words")
@@ -186,7 +194,7 @@ def locate(excerpts: DataFrame, passages: DataFrame, shards: int) -> DataFrame:
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id",
                              text_col: str = "text") -> DataFrame:
-    """(doc_id, n_words, n_removed, kept_text) of every row of ``docs``.
+    """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``.
 
     A word goes if it lies in 13 consecutive words that also stand in a document
     with a smaller id; what is removed elsewhere plays no part. ``kept_text``
@@ -216,7 +224,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id",
 
     spans = (locate(excerpts, _recurring(excerpts), shards).groupBy("doc_id", "h")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    changes = spans.join(copies, ["doc_id", "h"], "full")
-    return (texts.withColumn("h", F.xxhash64("text")).join(changes, ["doc_id", "h"], "left")
-            .select("doc_id", "text", "copy", "spans")
-            .mapInArrow(_cut, "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, kept_text STRING"))
+    changes = spans.join(copies, ["doc_id", "h"], "full").select(
+        F.col("doc_id").alias("__id"), F.col("h").alias("__h"), F.col("copy").alias("__copy"),
+        F.col("spans").alias("__spans"))
+    schema = StructType([*docs.schema, StructField("n_words", LongType()),
+                         StructField("n_removed", LongType()), StructField("kept_text", StringType())])
+    return (docs.withColumns({"__id": F.col(id_col).cast("long"), "__h": F.xxhash64(text_col)})
+            .join(changes, ["__id", "__h"], "left").select(*docs.columns, "__copy", "__spans")
+            .mapInArrow(_cut(docs.columns, text_col), schema))
