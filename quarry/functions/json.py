@@ -7,13 +7,21 @@ the jobs tell an integer member from a string or a nested object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of ``text``; null when text is null or not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of ``text``; null when text is null or not exactly one JSON value.
+
+    The parser stops at the end of the first value. What follows it shows when the
+    text stands in an array and in an object, as nothing but one whole value is
+    valid in both. Of repeated members of an object the last one counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
 
 
 def is_object(variant: Column) -> Column:

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
@@ -32,14 +31,14 @@ MAX_SPLITS = 1 << 20
 
 
 def _shared(df: DataFrame) -> DataFrame:
-    """Persist ``df``: the row-level window and the bucket summary both read it.
+    """Checkpoint ``df``: the row-level window and the bucket summary both read it.
 
     Without this each branch would recompute (and re-shuffle) the input,
     because the branches prune different columns and Spark cannot reuse one
-    exchange for both. Memory-and-disk storage is rebuilt from lineage if an
-    executor is lost.
+    exchange for both. Nothing stays in memory; without a checkpoint folder
+    each branch computes the input again.
     """
-    return df if df.is_cached else df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df
 
 
 def _order_struct(order_cols: Sequence[str]) -> Column:
@@ -132,8 +131,9 @@ def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
 def _running(df: DataFrame, keys: list[str], order_cols: list[str], bucket: str,
              value_col: str, out_col: str) -> DataFrame:
+    # a range, not rows: repeated rows share one total, however a task orders them
     in_bucket = (Window.partitionBy(*keys, bucket).orderBy(*order_cols)
-                 .rowsBetween(Window.unboundedPreceding, 0))
+                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     out = df.withColumn("__local", F.sum(value_col).over(in_bucket))
     totals = df.groupBy(*keys, bucket).agg(F.sum(value_col).alias("__total"))
     prior = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
@@ -146,7 +146,7 @@ def _running(df: DataFrame, keys: list[str], order_cols: list[str], bucket: str,
 
 def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], bucket: str,
                 value_col: str, out_col: str, max_group_rows: int | None = None) -> DataFrame:
-    """Add ``out_col``: the sum of ``value_col`` over the key's rows up to this one."""
+    """Add ``out_col``: the sum of ``value_col`` over the key's rows up to this one and its ties."""
     keys, order_cols = list(keys), list(order_cols)
     df = _prepare(df, keys, order_cols[0], bucket, max_group_rows)
     return _running(df, keys, order_cols, "__bk", value_col, out_col).drop("__bk")

@@ -1,26 +1,8 @@
-"""Size checks that guard explicit broadcasts."""
+"""Spreading of few large files over the cluster."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast explicitly.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` as is.
-
-    Counting runs one job, but it bounds what every executor must hold; past
-    the bound the caller's join falls back to a shuffle join.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def spread(df: DataFrame) -> DataFrame:

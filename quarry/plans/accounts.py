@@ -3,8 +3,6 @@ referral graphs, shared e-mail addresses."""
 
 from __future__ import annotations
 
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ from quarry.functions.text import strip_ws
 from quarry.operators.graph import bipartite_min_label, pointer_roots
 from quarry.session import run_dir
 from quarry.sources import read_table
+from quarry.sources.versions import publish, read_published, table_home
 
 VALUE_COLUMNS = ["email", "display_name", "plan", "country", "marketing_opt_in"]
 MERGED_COLUMNS = ["account_id", "created_at", *VALUE_COLUMNS, "referred_by", "last_change_id",
@@ -70,32 +69,10 @@ def merge_changes(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
         .alias("updated_at"))
 
 
-def publish(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new version of the table at ``table_dir`` and make it live.
-
-    Each version is written to its own folder. Only after it is complete is a
-    commit marker created in ``_commits``; readers take the version named by
-    the newest marker, so they see either the previous or the new table,
-    never a partly written one.
-    """
-    spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(f"{table_dir}/{version}")
-    marker = spark.createDataFrame([(f"{time.time_ns():020d} {version}",)], "value STRING")
-    marker.coalesce(1).write.mode("append").text(f"{table_dir}/_commits")
-    return f"{table_dir}/{version}"
-
-
-def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Read the live version of a table written with :func:`publish`."""
-    newest = spark.read.text(f"{table_dir}/_commits").agg(F.max("value")).first()[0]
-    return spark.read.parquet(f"{table_dir}/{newest.split(' ', 1)[1]}")
-
-
 def merge_account_updates(spark: SparkSession, root: str) -> DataFrame:
     """Apply the change feed to the account snapshot; publish and return the merged table."""
     merged = merge_changes(read_table(spark, root, "accounts"), changes(spark, root))
-    table_dir = run_dir(spark, "merge_account_updates") + "/accounts"
+    table_dir = table_home(spark, "merge_account_updates", root)
     publish(merged, table_dir)
     return read_published(spark, table_dir).select(*MERGED_COLUMNS)
 

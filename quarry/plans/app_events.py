@@ -11,8 +11,7 @@ joins pre-aggregate the log to one row per account first.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
@@ -25,6 +24,7 @@ from quarry.operators.quantiles import exact_percentiles
 from quarry.operators.sizing import spread
 from quarry.operators.topk import top_k_per_group
 from quarry.session import run_dir
+from quarry.sources.versions import commit_version, live_version, new_version, table_home
 from quarry.sources import read_table
 
 # Event names the app emits (after trimming and lower-casing).
@@ -53,10 +53,23 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return keep_first(events, ["event_id"], [F.col("received_at").asc()])
 
 
-def deduped(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    """First deliveries of the event log, projected to ``cols`` (+ event_id, received_at)."""
+def deduped(spark: SparkSession, root: str, *cols: str,
+            where: Column | None = None) -> DataFrame:
+    """First deliveries of the event log, projected to ``cols`` (+ event_id, received_at).
+
+    ``where``, a condition that few events meet, is applied before anything but ids
+    and times is shuffled. As later copies can differ, a row that meets it counts
+    only if no copy of its event came earlier.
+    """
     keep = list(dict.fromkeys(["event_id", "received_at", *cols]))
-    return first_deliveries(raw_events(spark, root).select(*keep))
+    events = raw_events(spark, root).select(*keep)
+    return first_deliveries(events) if where is None else first_among(events, events.where(where))
+
+
+def first_among(events: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``chosen``, a part of ``events``, that are their event's first delivery."""
+    first = events.groupBy("event_id").agg(F.min("received_at").alias("__first"))
+    return first_deliveries(chosen.join(first, "event_id").where("received_at <= __first").drop("__first"))
 
 
 def event_name(c: str = "event_name"):
@@ -117,18 +130,13 @@ def write_ingest(raw: DataFrame, table_dir: str) -> tuple[str, str]:
     produced instead of appending a second copy.
     """
     events_path, quarantine_path = f"{table_dir}/events", f"{table_dir}/quarantine"
-    # the reason (a JSON parse per row) is computed once and feeds both outputs
-    tagged = spread(raw).withColumn("reason", reject_reason()) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    (normalise(first_deliveries(valid)).select(*CLEAN_COLUMNS).transform(by_day_files)
+    spread_out = spread(raw)
+    (clean_events(spread_out).transform(by_day_files)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(events_path))
-    (tagged.where(F.col("reason").isNotNull())
-     .withColumn("event_date", utc_date(F.col("received_at"))).transform(by_day_files)
+    (quarantined(spread_out).transform(by_day_files)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(quarantine_path))
-    tagged.unpersist()
     return events_path, quarantine_path
 
 
@@ -139,11 +147,15 @@ def read_clean(spark: SparkSession, events_path: str) -> DataFrame:
 def ingest_app_events(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the raw log into a clean, deduplicated table partitioned by arrival day.
 
-    Writes the clean table and the quarantine into a fresh folder under the
-    session's shared folder and returns the clean table as written.
+    The clean table and the quarantine are a new version of one table per input
+    folder; it becomes the live one once both are complete, so a rerun replaces
+    what an earlier run published. Returns the live clean table.
     """
-    events_path, _ = write_ingest(raw_events(spark, root), run_dir(spark, "ingest_app_events"))
-    return read_clean(spark, events_path)
+    table_dir = table_home(spark, "ingest_app_events", root)
+    version = new_version()
+    write_ingest(raw_events(spark, root), f"{table_dir}/{version}")
+    commit_version(spark, table_dir, version)
+    return read_clean(spark, f"{live_version(spark, table_dir)}/events")
 
 
 INGEST_APP_EVENTS_SQL = f"""
@@ -278,10 +290,11 @@ FROM ev LEFT JOIN gone g ON ev.account_id = g.account_id
 
 def latency_by_platform(spark: SparkSession, root: str) -> DataFrame:
     """Daily client latency median, p95 and maximum per platform (from the payload)."""
-    ev = deduped(spark, root, "platform", "payload")
-    lat = (ev.select(utc_date(F.col("received_at")).alias("day"), "platform",
-                     J.int_member(J.parse(F.col("payload")), "latency_ms").alias("ms"))
-           .where(F.col("ms").isNotNull()))
+    # the number is taken out of the payload before the log is shuffled
+    ms = J.int_member(J.parse(F.col("payload")), "latency_ms")
+    timed = raw_events(spark, root).select("event_id", "received_at", "platform", ms.alias("ms"))
+    lat = first_deliveries(timed).where(F.col("ms").isNotNull()).select(
+        utc_date(F.col("received_at")).alias("day"), "platform", "ms")
     q = exact_percentiles(lat, ["day", "platform"], "ms", {"median_ms": 0.5, "p95_ms": 0.95},
                           bucket_width=100.0, count_name="samples")
     mx = lat.groupBy("day", "platform").agg(F.max("ms").alias("max_ms"))
@@ -316,9 +329,9 @@ def error_code() -> F.Column:
 
 def error_codes_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily error events by error code (from the JSON payload) and platform."""
-    ev = deduped(spark, root, "event_name", "platform", "payload", "device_id")
-    return (ev.where(event_name() == "error")
-            .groupBy(utc_date(F.col("received_at")).alias("day"), error_code().alias("code"),
+    ev = deduped(spark, root, "event_name", "platform", "payload", "device_id",
+                 where=event_name() == "error")
+    return (ev.groupBy(utc_date(F.col("received_at")).alias("day"), error_code().alias("code"),
                      "platform")
             .agg(F.count(F.lit(1)).alias("errors"), F.count_distinct("device_id").alias("devices")))
 
@@ -483,9 +496,9 @@ def approx_distinct_daily(spark: SparkSession, root: str, rsd: float = 0.01) ->
 
 
 def page_views(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    ev = deduped(spark, root, "event_name", "page_url", *cols)
-    return (ev.where((event_name() == "page_view") & F.col("page_url").isNotNull())
-            .withColumn("path", url_path(F.col("page_url"))))
+    ev = deduped(spark, root, "event_name", "page_url", *cols,
+                 where=(event_name() == "page_view") & F.col("page_url").isNotNull())
+    return ev.withColumn("path", url_path(F.col("page_url")))
 
 
 def top_paths_daily(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -649,8 +662,8 @@ FROM g GROUP BY 1
 def event_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often one event type directly follows another on a device within 30 minutes."""
     ev = (deduped(spark, root, "device_id", "event_time", "event_name")
+          .where(F.col("event_time").isNotNull() & event_name().isin(EVENT_NAMES))
           .withColumn("name", event_name())
-          .where(F.col("event_time").isNotNull() & F.col("name").isin(EVENT_NAMES))
           .withColumn("__day", day_bucket("event_time")))
     pairs = with_previous(ev, ["device_id"], ["event_time", "event_id"], "__day",
                           ["event_time", "name"])

@@ -240,9 +240,9 @@ def normalise_terms(s: pd.Series) -> pd.Series:
 
 def top_search_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent normalised search terms (ties: term in code-point order)."""
-    ev = deduped(spark, root, "event_name", "search_term", "device_id")
-    terms = (ev.where((event_name() == "search") & F.col("search_term").isNotNull())
-             .select(F.pandas_udf(normalise_terms, "string")(F.col("search_term")).alias("term"),
+    ev = deduped(spark, root, "event_name", "search_term", "device_id",
+                 where=(event_name() == "search") & F.col("search_term").isNotNull())
+    terms = (ev.select(F.pandas_udf(normalise_terms, "string")(F.col("search_term")).alias("term"),
                      "device_id")
              .where(F.col("term") != ""))
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("searches"),

@@ -26,7 +26,7 @@ def events_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly event counts, sums of the JSON property k and of value, by event type."""
     ev = _events(spark, root).where(F.col("ts").isNotNull())
     k = J.int_member(J.parse(F.col("props")), "k")
-    return (ev.groupBy(F.date_trunc("hour", F.col("ts")).alias("hour"), "event_type")
+    return (ev.groupBy(F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour"), "event_type")
             .agg(F.count(F.lit(1)).alias("events"), F.sum(k).cast("bigint").alias("k_sum"),
                  F.sum(F.round(F.col("value") * 100, 0).cast("bigint")).alias("value_e2")))
 

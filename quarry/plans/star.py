@@ -226,7 +226,7 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
                      .when(F.col("was"), "lost").otherwise("gained").alias("status"))
              .groupBy("y", "status").agg(F.count(F.lit(1)).alias("customers")))
     span = active.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    grid = (span.select(F.explode(F.sequence(F.col("lo") + 1, F.col("hi"))).alias("y"))
+    grid = (span.where(F.col("lo") < F.col("hi")).select(F.explode(F.sequence(F.col("lo") + 1, F.col("hi"))).alias("y"))
             .where(F.col("y").isNotNull())
             .select("y", F.explode(F.array(*[F.lit(s) for s in RETENTION_STATUSES]))
                     .alias("status")))
@@ -510,7 +510,7 @@ def star_key_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def assert_star_keys(spark: SparkSession, root: str) -> DataFrame:
     """Run :func:`star_key_checks` and fail when any relation has orphans."""
-    report = star_key_checks(spark, root).cache()
+    report = star_key_checks(spark, root).checkpoint()
     bad = report.where(F.col("orphans") > 0).collect()
     if bad:
         raise OrphanKeysError("orphan foreign keys: " + ", ".join(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import gram_hashes
 from quarry.functions.urls import url_host
 from quarry.operators.similarity import minhash_pairs
-from quarry.operators.sizing import broadcast_if_small, spread
+from quarry.operators.sizing import spread
 from quarry.sources import read_table
 
 
@@ -101,7 +101,7 @@ def benchmark_overlap(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
     item_sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_grams"))
     doc_grams = _docs(spark, root).select(
         "doc_id", F.explode(gram_hashes(F.col("text"), n)).alias("gram"))
-    shared = (doc_grams.join(broadcast_if_small(items), "gram")
+    shared = (doc_grams.join(items, "gram")
               .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("shared")))
     return (shared.join(item_sizes, "item_id")
             .select("doc_id", "item_id", "shared", "item_grams",

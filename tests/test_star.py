@@ -41,6 +41,6 @@ def test_rollup_levels_add_up(spark, root):
     assert by_level[0] == by_level[1] == by_level[2]
 
 
-def test_key_check_raises_on_orphans(spark, root):
+def test_key_check_passes_without_orphans(spark, root):
     report = star.assert_star_keys(spark, root)
     assert report.count() == len(star.STAR_RELATIONS)

@@ -1,5 +1,6 @@
 import os
 import re
+from html import unescape
 from urllib.parse import urldefrag, urljoin, urlsplit
 
 import numpy as np
@@ -123,13 +124,12 @@ def test_page_link_rank_brute_force(spark, folder):
     ids = sorted(set(node_of.values()))
     index = {i: k for k, i in enumerate(ids)}
     edges = set()
-    pat = re.compile(web.HREF_PATTERN[5:], re.I | re.S)
+    pat = re.compile(r"""<a\s(?:[^>]*?\s)?href="([^"]*)\"""", re.I | re.S)
     for pid, url, html in rows:
         if url is None or html is None:
             continue
         for m in pat.finditer(html):
-            href = m.group(1) if m.group(1) else (m.group(2) if m.group(2) else m.group(3))
-            target = urldefrag(urljoin(url, href or ""))[0]
+            target = urldefrag(urljoin(url, unescape(m.group(1))))[0]
             if target in node_of:
                 edges.add((node_of[url], node_of[target]))
     n = len(ids)
