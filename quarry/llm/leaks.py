@@ -4,7 +4,8 @@ Items are the documents of a BM25 index, and every passage of every training
 document is a query against it. A score is taken as a share of what the item
 scores for itself, so one threshold fits items of all lengths. Postings have the
 greatest score of each block, which lets a search skip items that can't reach the
-threshold; most passages can't reach it at all and are never searched. What is
+threshold. Sums of the greatest scores in small groups of items show for most
+passages that nothing can reach it, and these are never searched. What is
 found counts as a leak if enough word pairs of the item's question and of its
 answer stand in the passage.
 """
@@ -32,6 +33,7 @@ ITEMS_PER_INDEX = 20_000
 LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 
 _K1, _B, _BLOCK = 1.2, 0.75, 64
+_GROUP_SCORES = 1 << 24  # 64 MB
 
 
 def term(word: bytes) -> str:
@@ -81,7 +83,11 @@ class ItemIndex:
                 postings[t][1].append(float(score / total))
         self.ids = {t: i for i, t in enumerate(postings)}
         self.postings = [Postings(*p) for p in postings.values()]
-        self.tops = np.array([p.top for p in self.postings] + [0.0])
+        # the greatest score of each term in each group of a few parts; the last row is for others
+        groups = max(1, min(len(counts) // 2, _GROUP_SCORES // (len(self.ids) + 1)))
+        self.group_tops = np.zeros((len(self.ids) + 1, groups), np.float32)
+        for t, p in enumerate(self.postings):
+            np.maximum.at(self.group_tops[t], np.array(p.items) * groups // len(counts), p.scores)
 
     def search(self, terms: list[int], least: float) -> list[tuple[int, float]]:
         """Parts that score ``least`` or more for a set of terms, by block-max WAND."""
@@ -135,7 +141,7 @@ class ItemIndex:
         step = PASSAGE_WORDS // 2
         for start in range(0, max(1, len(ids) - step), step):
             own = np.unique(ids[start:start + PASSAGE_WORDS])
-            if self.tops[own].sum() < LEAST_SCORE - 1e-9:
+            if self.group_tops[own].sum(axis=0).max() < LEAST_SCORE - 1e-4:
                 continue
             terms = None
             for part, score in self.search([int(t) for t in own if t >= 0], LEAST_SCORE - 1e-9):
