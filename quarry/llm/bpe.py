@@ -55,7 +55,7 @@ def merge_by_scan(parts: list[str], ranks: dict[tuple[str, str], int]) -> list[s
         a, b, c = bounds[i:i + 3]
         return ranks.get((text[a:b], text[b:c]), _NEVER)
 
-    pairs = [rank(i) for i in range(len(parts) - 1)]
+    pairs = [ranks.get(pair, _NEVER) for pair in zip(parts, parts[1:])]
     while pairs and (least := min(pairs)) != _NEVER:
         i = pairs.index(least)
         del bounds[i + 1], pairs[i]
