@@ -4,11 +4,12 @@
    four words. Equal passages have equal anchors, so only about one hash in five
    is shuffled to find the anchors that several documents have. Later copies of
    a whole text aren't needed for that: all their words go.
-2. Excerpts around these anchors give the passages that really recur, each
-   with the smallest id of a document that has it.
-3. The passages are compiled into Aho-Corasick automata, sharded by anchor,
-   with a character for each word. All excerpts with a shard's anchors are
-   streamed through it, in several tasks where there are many.
+2. Excerpts around these anchors are brought together by anchor. The runs of 13
+   words that several documents have are the passages that really recur.
+3. The passages of some thousand excerpts at a time are compiled into an
+   Aho-Corasick automaton, with a character for each word, and the excerpts are
+   streamed through it. An anchor that very many documents have is dealt out to
+   several tasks, each of which gets all of its passages.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quarry.llm.batches import slices
 from quarry.llm.hashing import run_hashes, word_hashes, words
-from quarry.llm.storage import stored
+from quarry.llm.storage import packed, stored, unpacked
 
 PASSAGE_WORDS = 13
 ANCHOR_WORDS = 4
-DOCS_PER_SHARD = 200
-EXCERPTS_PER_TASK = 20_000
+# Excerpts that an automaton serves, and documents with an anchor that one task takes.
+EXCERPTS_PER_AUTOMATON = 5_000
+DOCS_PER_PART = 20_000
 
 
 def anchors(hashes: np.ndarray) -> np.ndarray:
@@ -45,11 +47,11 @@ def anchors(hashes: np.ndarray) -> np.ndarray:
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        found = [np.unique(anchors(word_hashes(words(t.as_py())))) for t in batch.column(2)]
+        found = [np.unique(anchors(word_hashes(words(t.as_py())))) for t in batch.column(1)]
         of = np.repeat(np.arange(len(found)), [len(f) for f in found])
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(of)), batch.column(1).take(pa.array(of)),
-             pa.array(np.concatenate(found).view(np.int64))], names=["doc_id", "h", "anchor"])
+            [batch.column(0).take(pa.array(of)), pa.array(np.concatenate(found).view(np.int64))],
+            names=["doc_id", "anchor"])
 
 
 def _excerpt_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,98 +59,106 @@ def _excerpt_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in slices(batches):
         out = []
         for doc, h, text, shared in zip(*(batch.column(i) for i in range(4))):
-            tokens = words(text.as_py())
-            anchor = anchors(word_hashes(tokens))
-            start = np.flatnonzero(np.isin(anchor, shared.values.to_numpy().view(np.uint64)))
+            parts = {a["anchor"]: a["parts"] for a in shared.as_py()}
+            tokens = unpacked(text.as_py()).split()
+            anchor = anchors(word_hashes(tokens)).view(np.int64)
+            start = np.flatnonzero(np.isin(anchor, np.fromiter(parts, np.int64, len(parts))))
             if not len(start):
                 continue
             first = np.flatnonzero(np.r_[True, (np.diff(start) > 1) | (anchor[start[1:]] != anchor[start[:-1]])])
-            for i, j in zip(start[first], start[np.r_[first[1:], len(start)] - 1]):
-                out.append((doc.as_py(), h.as_py(), anchor[i].view(np.int64), int(i),
-                            b" ".join(tokens[i:j + PASSAGE_WORDS])))
+            for i, j in zip(start[first].tolist(), start[np.r_[first[1:], len(start)] - 1].tolist()):
+                key = int(anchor[i])
+                out.append((key, parts[key], doc.as_py(), h.as_py(), i, b" ".join(tokens[i:j + PASSAGE_WORDS])))
         if out:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(),
+                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.int64(),
                                                             pa.int32(), pa.binary()))],
-                names=["doc_id", "h", "anchor", "start", "words"])
+                names=["anchor", "parts", "doc_id", "h", "start", "words"])
 
 
 def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 4096):
         runs, of = [], []
-        for i, excerpt in enumerate(batch.column(2).to_pylist()):
+        for i, excerpt in enumerate(batch.column(3).to_pylist()):
             tokens = excerpt.split(b" ")
             for j in range(len(tokens) - PASSAGE_WORDS + 1):
                 runs.append(b" ".join(tokens[j:j + PASSAGE_WORDS]))
                 of.append(i)
         of = pa.array(of, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(of), batch.column(1).take(of), pa.array(runs, pa.binary())],
-            names=["doc_id", "anchor", "words"])
-
-
-class PassageFinder:
-    """Aho-Corasick automaton of passages, with a character for each known word."""
-
-    def __init__(self):
-        self.letters: dict[bytes, str] = {}
-        self.automaton = ahocorasick.Automaton()
-
-    def add(self, passage: bytes, doc_id: int) -> None:
-        key = "".join([self.letters.setdefault(w, self._letter(len(self.letters) + 1))
-                       for w in passage.split(b" ")])
-        self.automaton.add_word(key, doc_id)
-
-    @staticmethod
-    def _letter(n: int) -> str:
-        return chr(n if n < 0xD800 else n + 0x800)
-
-    def compile(self) -> None:
-        self.automaton.make_automaton()
-
-    def spans(self, text: bytes, doc_id: int) -> list[tuple[int, int]]:
-        """Word spans of ``text`` covered by passages that a smaller ``doc_id`` has."""
-        if not len(self.automaton):
-            return []
-        out: list[tuple[int, int]] = []
-        coded = "".join([self.letters.get(w, "\0") for w in text.split(b" ")])
-        for last, first_doc in self.automaton.iter(coded):
-            if first_doc < doc_id:
+            [*(batch.column(i).take(of) for i in range(3)), pa.array(runs, pa.binary())],
+            names=["anchor", "parts", "doc_id", "words"])
+
+
+def _letter(n: int) -> str:
+    """The n-th character, leaving out surrogates."""
+    return chr(n if n < 0xD800 else n + 0x800)
+
+
+def repeated_spans(excerpts: list[tuple[int, bytes]]) -> list[list[tuple[int, int]]]:
+    """For each (doc_id, words), the spans of words in passages that a smaller ``doc_id`` has."""
+    letters: dict[bytes, str] = {}
+    coded = ["".join([letters.setdefault(w, _letter(len(letters) + 1)) for w in text.split(b" ")])
+             for _, text in excerpts]
+    first: dict[str, int] = {}
+    recurring = set()
+    for (doc, _), text in zip(excerpts, coded):
+        for i in range(len(text) - PASSAGE_WORDS + 1):
+            run = text[i:i + PASSAGE_WORDS]
+            if (known := first.setdefault(run, doc)) != doc:
+                recurring.add(run)
+                first[run] = min(known, doc)
+    if not recurring:
+        return [[] for _ in excerpts]
+    automaton = ahocorasick.Automaton()
+    for run in recurring:
+        automaton.add_word(run, first[run])
+    automaton.make_automaton()
+    found = []
+    for (doc, _), text in zip(excerpts, coded):
+        spans: list[tuple[int, int]] = []
+        for last, first_doc in automaton.iter(text):
+            if first_doc < doc:
                 start, end = last + 1 - PASSAGE_WORDS, last + 1
-                if out and start <= out[-1][1]:
-                    out[-1] = out[-1][0], end
+                if spans and start <= spans[-1][1]:
+                    spans[-1] = spans[-1][0], end
                 else:
-                    out.append((start, end))
-        return out
+                    spans.append((start, end))
+        found.append(spans)
+    return found
 
 
 def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans found in excerpts; the passages of each part come before its excerpts."""
-    part, finder, ready = None, PassageFinder(), False
-    for batch in batches:
-        out = []
-        for row_part, is_excerpt, doc, h, start, text in zip(*(c.to_pylist() for c in batch.columns)):
-            if row_part != part:
-                part, finder, ready = row_part, PassageFinder(), False
-            if not is_excerpt:
-                finder.add(text, doc)
-                continue
-            if not ready:
-                finder.compile()
-                ready = True
-            out += [(doc, h, start + a, start + b) for a, b in finder.spans(text, doc)]
-        yield pa.RecordBatch.from_arrays(
+    """Spans found in excerpts that come in order of anchor; passages have no start."""
+    def search(rows: list[tuple]) -> pa.RecordBatch:
+        out = [(doc, h, start + a, start + b)
+               for (_, doc, h, start, _), spans in zip(rows, repeated_spans([(r[1], r[4]) for r in rows]))
+               if start is not None for a, b in spans]
+        return pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in out], t) for i, t in enumerate(
                 (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], names=["doc_id", "h", "start", "end"])
 
+    rows: list[tuple] = []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if len(rows) >= EXCERPTS_PER_AUTOMATON and row[0] != rows[-1][0]:
+                yield search(rows)
+                rows = []
+            rows.append(row)
+    if rows:
+        yield search(rows)
+
 
 def _cut(columns: list[str], text_col: str):
-    """Cut the spans in the last column out of the texts; all of a text if it is a copy."""
+    """Cut the spans in the last column out of the packed texts; all of a text if it is a copy."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = columns.index(text_col)
         for batch in slices(batches):
-            rows = []
-            for text, copy, spans in zip(batch.column(columns.index(text_col)), *batch.columns[-2:]):
-                tokens = words(text.as_py())
+            texts, rows = [], []
+            for text, copy, spans in zip(batch.column(at), *batch.columns[-2:]):
+                data = unpacked(text.as_py())
+                texts.append(data.decode("utf-8", "replace") if text.is_valid else None)
+                tokens = data.split()
                 keep = np.ones(len(tokens), bool)
                 if copy.as_py() and len(tokens) >= PASSAGE_WORDS:
                     keep[:] = False
@@ -156,39 +166,32 @@ def _cut(columns: list[str], text_col: str):
                     keep[span["start"]:span["end"]] = False
                 kept = tokens if keep.all() else [tokens[i] for i in np.flatnonzero(keep)]
                 rows.append((len(tokens), len(tokens) - len(kept), b" ".join(kept).decode("utf-8", "replace")))
+            own = batch.columns[:-2]
+            own[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], *(pa.array([r[i] for r in rows], t) for i, t in enumerate(
+                [*own, *(pa.array([r[i] for r in rows], t) for i, t in enumerate(
                     (pa.int64(), pa.int64(), pa.string())))],
                 names=[*columns, "n_words", "n_removed", "kept_text"])
     return run
 
 
-def _recurring(excerpts: DataFrame) -> DataFrame:
-    """(doc_id, anchor, words) of each passage in several documents, with the smallest id."""
-    return (excerpts.select("doc_id", "anchor", "words")
-            .mapInArrow(_run_rows, "doc_id BIGINT, anchor BIGINT, words BINARY")
-            .groupBy("anchor", "words").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-            .where("doc_id < last").select("doc_id", "anchor", "words"))
-
-
-def locate(excerpts: DataFrame, passages: DataFrame, shards: int) -> DataFrame:
-    """Spans (doc_id, h, start, end) of ``excerpts`` that a smaller document has as well."""
-    shard = F.pmod("anchor", F.lit(shards)).alias("shard")
-    # shards with over a ten-thousandth of the excerpts, of which there can't be more than that
-    most = max(EXCERPTS_PER_TASK, excerpts.count() // 10_000)
-    busy = F.broadcast(excerpts.groupBy(shard).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
-                       .select("shard", F.ceil(F.col("n") / most).cast("int").alias("parts")).checkpoint())
-    parts = F.coalesce("parts", F.lit(1))
-    found = (passages.withColumn("shard", shard).join(busy, "shard", "left")
-             .select("shard", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-                     F.lit(False).alias("is_excerpt"), "doc_id", F.lit(0).cast("long").alias("h"),
-                     F.lit(0).alias("start"), "words"))
-    searched = (excerpts.withColumn("shard", shard).join(busy, "shard", "left")
-                .select("shard", F.pmod(F.xxhash64("doc_id", "h", "start"), parts).cast("int").alias("part"),
-                        F.lit(True).alias("is_excerpt"), "doc_id", "h", "start", "words"))
-    part = F.concat_ws("/", "shard", "part").alias("part")
-    return (found.unionByName(searched).select(part, "is_excerpt", "doc_id", "h", "start", "words")
-            .repartition("part").sortWithinPartitions("part", "is_excerpt")
+def locate(excerpts: DataFrame) -> DataFrame:
+    """Spans (doc_id, h, start, end) of ``excerpts`` that a smaller document has as well.
+
+    Where an anchor has several ``parts``, each takes some of its excerpts and all
+    of the passages that recur in them.
+    """
+    columns = ["anchor", "part", "doc_id", "h", "start", "words"]
+    searched = excerpts.withColumn("part", F.pmod(F.xxhash64("doc_id", "h", "start"), "parts").cast("int"))
+    passages = (excerpts.where("parts > 1").select("anchor", "parts", "doc_id", "words")
+                .mapInArrow(_run_rows, "anchor BIGINT, parts INT, doc_id BIGINT, words BINARY")
+                .groupBy("anchor", "parts", "words").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+                .where("doc_id < last")
+                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                .withColumns({"h": F.lit(None).cast("long"), "start": F.lit(None).cast("int")}))
+    return (searched.select(*columns).unionByName(passages.select(*columns))
+            .repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+            .select("anchor", "doc_id", "h", "start", "words")
             .mapInArrow(_located, "doc_id BIGINT, h BIGINT, start INT, end INT"))
 
 
@@ -202,9 +205,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id",
     without an id are left whole and take nothing from others; rows that repeat
     an id take nothing from each other.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    shards = max(1, texts.count() // DOCS_PER_SHARD)
-    keyed = texts.where("doc_id IS NOT NULL").withColumn("h", F.xxhash64("text"))
+    keyed = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+             .where("doc_id IS NOT NULL").withColumn("h", F.xxhash64("text")))
 
     same = ["h", "crc", "size"]
     ids = keyed.select("doc_id", "h", F.crc32(F.col("text").cast("binary")).alias("crc"),
@@ -213,22 +215,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id",
               .where("doc_id > first").select("doc_id", "h", F.lit(True).alias("copy")).distinct()
               .checkpoint())
 
-    anchored = (keyed.join(copies, ["doc_id", "h"], "left_anti").select("doc_id", "h", "text")
-                .mapInArrow(_anchor_rows, "doc_id BIGINT, h BIGINT, anchor BIGINT"))
-    shared = (anchored.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-              .where("a < b").select("anchor"))
-    marked = (anchored.join(shared, "anchor").groupBy("doc_id", "h")
-              .agg(F.collect_set("anchor").alias("anchors")))
-    excerpts = stored(keyed.join(marked, ["doc_id", "h"]).select("doc_id", "h", "text", "anchors").mapInArrow(
-        _excerpt_rows, "doc_id BIGINT, h BIGINT, anchor BIGINT, start INT, words BINARY"), "excerpts")
-
-    spans = (locate(excerpts, _recurring(excerpts), shards).groupBy("doc_id", "h")
+    anchored = (keyed.join(copies, ["doc_id", "h"], "left_anti").select("doc_id", "text")
+                .mapInArrow(_anchor_rows, "doc_id BIGINT, anchor BIGINT"))
+    shared = (anchored.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+              .select("anchor", F.ceil(F.col("n") / DOCS_PER_PART).cast("int").alias("parts")))
+    marked = (anchored.join(shared, "anchor").groupBy("doc_id")
+              .agg(F.collect_set(F.struct("anchor", "parts")).alias("anchors")))
+    excerpts = stored(
+        packed(keyed, "text").join(marked, "doc_id").select("doc_id", "h", "text", "anchors").mapInArrow(
+            _excerpt_rows, "anchor BIGINT, parts INT, doc_id BIGINT, h BIGINT, start INT, words BINARY"),
+        "excerpts")
+
+    spans = (locate(excerpts).groupBy("doc_id", "h")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     changes = spans.join(copies, ["doc_id", "h"], "full").select(
         F.col("doc_id").alias("__id"), F.col("h").alias("__h"), F.col("copy").alias("__copy"),
         F.col("spans").alias("__spans"))
     schema = StructType([*docs.schema, StructField("n_words", LongType()),
                          StructField("n_removed", LongType()), StructField("kept_text", StringType())])
-    return (docs.withColumns({"__id": F.col(id_col).cast("long"), "__h": F.xxhash64(text_col)})
-            .join(changes, ["__id", "__h"], "left").select(*docs.columns, "__copy", "__spans")
-            .mapInArrow(_cut(docs.columns, text_col), schema))
+    named = docs.withColumns({"__id": F.col(id_col).cast("long"), "__h": F.xxhash64(text_col)})
+    return (packed(named, text_col).join(changes, ["__id", "__h"], "left")
+            .select(*docs.columns, "__copy", "__spans").mapInArrow(_cut(docs.columns, text_col), schema))

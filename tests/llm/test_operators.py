@@ -72,7 +72,9 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
-def test_repeated_passages_match_brute_force(spark, texts):
+@pytest.mark.parametrize("docs_per_part", [3, passages.DOCS_PER_PART])
+def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, docs_per_part):
+    monkeypatch.setattr(passages, "DOCS_PER_PART", docs_per_part)
     first = {}
     for i, text in texts:
         words = (text or "").split()
