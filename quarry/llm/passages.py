@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quarry.llm.batches import slices
-from quarry.llm.hashing import run_hashes, word_hashes, words
+from quarry.llm.hashing import run_hashes, word_hashes
 from quarry.llm.storage import packed, stored, unpacked
 
 PASSAGE_WORDS = 13
@@ -47,7 +48,7 @@ def anchors(hashes: np.ndarray) -> np.ndarray:
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        found = [np.unique(anchors(word_hashes(words(t.as_py())))) for t in batch.column(1)]
+        found = [np.unique(anchors(word_hashes(unpacked(t.as_py()).split()))) for t in batch.column(1)]
         of = np.repeat(np.arange(len(found)), [len(f) for f in found])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(of)), pa.array(np.concatenate(found).view(np.int64))],
@@ -59,7 +60,7 @@ def _excerpt_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in slices(batches):
         out = []
         for doc, h, text, shared in zip(*(batch.column(i) for i in range(4))):
-            parts = {a["anchor"]: a["parts"] for a in shared.as_py()}
+            parts = dict(zip(*(shared.values.field(i).to_pylist() for i in range(2))))
             tokens = unpacked(text.as_py()).split()
             anchor = anchors(word_hashes(tokens)).view(np.int64)
             start = np.flatnonzero(np.isin(anchor, np.fromiter(parts, np.int64, len(parts))))
@@ -97,9 +98,8 @@ def _letter(n: int) -> str:
 
 def repeated_spans(excerpts: list[tuple[int, bytes]]) -> list[list[tuple[int, int]]]:
     """For each (doc_id, words), the spans of words in passages that a smaller ``doc_id`` has."""
-    letters: dict[bytes, str] = {}
-    coded = ["".join([letters.setdefault(w, _letter(len(letters) + 1)) for w in text.split(b" ")])
-             for _, text in excerpts]
+    letters: defaultdict[bytes, str] = defaultdict(lambda: _letter(len(letters) + 1))
+    coded = ["".join(map(letters.__getitem__, text.split(b" "))) for _, text in excerpts]
     first: dict[str, int] = {}
     recurring = set()
     for (doc, _), text in zip(excerpts, coded):
@@ -215,14 +215,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id",
               .where("doc_id > first").select("doc_id", "h", F.lit(True).alias("copy")).distinct()
               .checkpoint())
 
-    anchored = (keyed.join(copies, ["doc_id", "h"], "left_anti").select("doc_id", "text")
-                .mapInArrow(_anchor_rows, "doc_id BIGINT, anchor BIGINT"))
+    texts = packed(keyed, "text")
+    anchored = stored(texts.join(copies, ["doc_id", "h"], "left_anti").select("doc_id", "text")
+                      .mapInArrow(_anchor_rows, "doc_id BIGINT, anchor BIGINT"), "anchors")
     shared = (anchored.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
               .select("anchor", F.ceil(F.col("n") / DOCS_PER_PART).cast("int").alias("parts")))
     marked = (anchored.join(shared, "anchor").groupBy("doc_id")
               .agg(F.collect_set(F.struct("anchor", "parts")).alias("anchors")))
     excerpts = stored(
-        packed(keyed, "text").join(marked, "doc_id").select("doc_id", "h", "text", "anchors").mapInArrow(
+        texts.join(marked, "doc_id").select("doc_id", "h", "text", "anchors").mapInArrow(
             _excerpt_rows, "anchor BIGINT, parts INT, doc_id BIGINT, h BIGINT, start INT, words BINARY"),
         "excerpts")
 
