@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import Memo, slices
+from quarry.llm.batches import slices
 
 PROFILE_SIZE = 400
 # Labelled documents per language that a profile is learned from, at most.
@@ -24,31 +25,45 @@ SAMPLE_PER_LANGUAGE = 2000
 UNKNOWN = "und"
 
 
-def word_grams(word: str) -> tuple[str, ...]:
-    """N-grams of a word's letters, with a space for its start and its end."""
-    letters = "".join(filter(str.isalpha, word.lower()))
-    if not letters:
-        return ()
-    padded = f" {letters} "
-    return (*letters, *(padded[i:i + n] for n in (2, 3) for i in range(len(padded) - n + 1)))
+def gram_code(gram: str) -> int:
+    """Up to three characters as one number; numbers sort as the n-grams do."""
+    return sum(ord(c) << shift for c, shift in zip(gram, (42, 21, 0)))
 
 
-def gram_counts(text: str | None, grams: Memo) -> Counter:
-    """How often each n-gram occurs in the whole text."""
-    counts: Counter = Counter()
-    get = counts.get
-    for word, n in Counter((text or "").split()).items():
-        for gram in grams[word]:
-            counts[gram] = get(gram, 0) + n
-    return counts
+def gram_text(code: int) -> str:
+    """The n-gram of a code."""
+    return "".join(chr(c) for shift in (42, 21, 0) if (c := code >> shift & 0x1FFFFF))
 
 
-def most_frequent(counts: Counter, n: int = PROFILE_SIZE) -> list[str]:
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """For each code point, 1 for a letter, 2 for white space and 0 for all others."""
+    return np.array([c.isalpha() + 2 * c.isspace() for c in map(chr, range(0x110000))], np.int8)
+
+
+def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the n-grams of the whole text in order, and how often each occurs.
+
+    Only letters count, in lower case, with a space for the start and the end of a word.
+    """
+    points = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _kinds()[points]
+    points = np.where(kinds == 2, 32, points)[kinds > 0].astype(np.int64)
+    points = points[np.append(True, (points[1:] != 32) | (points[:-1] != 32))]
+    if len(points) < 3:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    single = points << 42
+    double = single[:-1] | points[1:] << 21
+    triple = (double[:-1] | points[2:])[points[1:-1] != 32]
+    return np.unique(np.concatenate([single[points != 32], double, triple]), return_counts=True)
+
+
+def most_frequent(codes: np.ndarray, counts: np.ndarray, n: int = PROFILE_SIZE) -> np.ndarray:
     """The ``n`` most frequent n-grams, equally frequent ones in their own order."""
-    if len(counts) > n:
-        least = np.partition(np.fromiter(counts.values(), np.int64, len(counts)), -n)[-n]
-        counts = {g: c for g, c in counts.items() if c >= least}
-    return sorted(counts, key=lambda g: (-counts[g], g))[:n]
+    if len(codes) > n:
+        enough = counts >= np.partition(counts, -n)[-n]
+        codes, counts = codes[enough], counts[enough]
+    return codes[np.lexsort((codes, -counts))[:n]]
 
 
 def learn_profiles(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
@@ -66,23 +81,26 @@ def learn_profiles(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LA
               .where(F.col("n") <= sample_per_language).select("id", "lang").distinct())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, totals = Memo(word_grams), {}
+        totals: dict[str, Counter] = {}
         for batch in slices(batches):
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals.setdefault(lang, Counter()).update(gram_counts(text.as_py(), grams))
+                codes, counts = gram_counts(text.as_py())
+                total = totals.setdefault(lang, Counter())
+                for code, n in zip(codes.tolist(), counts.tolist()):
+                    total[code] += n
         for lang, counts in totals.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.string()),
+                [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.int64()),
                  pa.array(list(counts.values()), pa.int64())], names=["lang", "gram", "n"])
 
     counted = (rows.join(chosen, ["id", "lang"], "left_semi").select("lang", "text")
-               .mapInArrow(run, "lang STRING, gram STRING, n BIGINT")
+               .mapInArrow(run, "lang STRING, gram BIGINT, n BIGINT")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PROFILE_SIZE)
     profiles: dict[str, list[str]] = {}
     for row in top.orderBy("lang", "place").collect():
-        profiles.setdefault(row["lang"], []).append(row["gram"])
+        profiles.setdefault(row["lang"], []).append(gram_text(row["gram"]))
     return profiles
 
 
@@ -96,22 +114,22 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[str]], id_col: s
     that comes first in the alphabet.
     """
     langs = sorted(profiles)
-    places = {}
+    known = np.array(sorted({gram_code(g) for grams in profiles.values() for g in grams}), np.int64)
+    places = np.full((len(known) + 1, len(langs)), -1)  # the last row is for all other n-grams
     for k, lang in enumerate(langs):
-        for place, gram in enumerate(profiles[lang]):
-            places.setdefault(gram, [-1] * len(langs))[k] = place
+        places[np.searchsorted(known, [gram_code(g) for g in profiles[lang]]), k] = range(len(profiles[lang]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, absent = Memo(word_grams), [-1] * len(langs)
         for batch in slices(batches):
             names, scores = [], []
             for text in batch.column(1):
-                own = most_frequent(gram_counts(text.as_py(), grams))
-                if not own or not langs:
+                own = most_frequent(*gram_counts(text.as_py()))
+                if not len(own) or not len(known):
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                theirs = np.array([places.get(g, absent) for g in own])
+                at = np.searchsorted(known, own)
+                theirs = places[np.where(np.append(known, -1)[at] == own, at, len(known))]
                 out = np.minimum(np.abs(theirs - np.arange(len(own))[:, None]), PROFILE_SIZE)
                 distance = np.where(theirs < 0, PROFILE_SIZE, out).sum(axis=0)
                 best = int(distance.argmin())
