@@ -48,6 +48,15 @@ def question_and_answer(terms: list[str]) -> tuple[set, set]:
     return set(pairs[:max(1, cut - 1)]), set(pairs[max(0, cut - 1):])
 
 
+def cut_item(terms: list[str]) -> list[list[str]]:
+    """An item's terms in as few parts of at most half a passage as will do, about equally long.
+
+    A short rest would be found in every document that has its few words.
+    """
+    parts = -(-len(terms) // (PASSAGE_WORDS // 2))
+    return [terms[len(terms) * i // parts:len(terms) * (i + 1) // parts] for i in range(parts)]
+
+
 class Postings:
     """Items with a term in order, their scores, and the last item and greatest score of each block."""
 
@@ -66,8 +75,7 @@ class ItemIndex:
         counts = []
         for item_id, text in items:
             terms = [t for t in map(term, words(text)) if t]
-            for i in range(0, len(terms), PASSAGE_WORDS // 2):
-                part = terms[i:i + PASSAGE_WORDS // 2]
+            for part in cut_item(terms):
                 self.parts.append((item_id, *question_and_answer(part)))
                 counts.append(Counter(part))
         df = Counter(t for c in counts for t in c)

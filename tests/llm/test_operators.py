@@ -174,6 +174,16 @@ def test_leaks_are_found_whole_texts_only(spark, texts):
     assert got == {(300 + i, i) for i in range(10)}
 
 
+def test_ends_of_long_items_are_no_leaks(spark):
+    rng = random.Random(4)
+    items = [(n, " ".join(f"item{n}word{i}" for i in range(n))) for n in (64, 65, 66, 128, 129, 130)]
+    rows = [(n, f"{invented(rng, 90)} {text} {invented(rng, 90)}") for n, text in items]
+    rows += [(1000 + n, f"{invented(rng, 90)} {' '.join(text.split()[-2:])} {invented(rng, 90)}") for n, text in items]
+    found = leaks.with_leaks(docs_of(spark, rows), spark.createDataFrame(items, "item_id BIGINT, text STRING"))
+    got = {(r["doc_id"], leak["item_id"]) for r in found.collect() for leak in r["leaks"]}
+    assert got == {(n, n) for n, _ in items}
+
+
 def test_languages_and_quality_on_held_out_rows(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
