@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -102,22 +102,22 @@ def estimated_similarity(left: Column, right: Column) -> Column:
 
 
 def _sketches():
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()),
+    schema = pa.schema([("doc_id", pa.int64()), ("h", pa.int64()), ("n_shingles", pa.int64()),
                         ("set_key", pa.binary()), ("packed", pa.list_(pa.int64())),
                         ("bands", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0), batch.column(1)):
+            for doc, h, text in zip(*(batch.column(i) for i in range(3))):
                 shingles = shingle_set(text.as_py())
                 if len(shingles):
                     minima = signature(shingles)
-                    rows.append((doc.as_py(), len(shingles), set_key(shingles),
+                    rows.append((doc.as_py(), h.as_py(), len(shingles), set_key(shingles),
                                  packed_bits(minima).view(np.int64),
                                  band_keys(minima).view(np.int64)))
                 else:
-                    rows.append((doc.as_py(), 0, None, None, None))
+                    rows.append((doc.as_py(), h.as_py(), 0, None, None, None))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
@@ -191,18 +191,16 @@ def _across_groups(nodes: DataFrame, sets: DataFrame) -> DataFrame:
             .distinct())
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group of every document of ``docs``: (doc_id, n_shingles, component_id, kept).
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, h, n_shingles, group, component_id) of every row of ``docs``.
 
-    ``component_id`` is the smallest id among the documents that links lead
-    to, the document itself included; ``kept`` marks the document that bears
-    it. Texts that are null or without words have no shingles and are groups of
-    their own. A repeated id gives a row each time. A document without an id
-    can be in a group, but isn't kept if the group has a document with one.
+    ``h`` is the hash of the text. ``group`` differs between groups even where a
+    repeated id gives them the same ``component_id``; without words it is null.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("h"),
+                        F.col(text_col).alias("text"))
     sketches = texts.mapInArrow(
-        _sketches(), "doc_id BIGINT, n_shingles BIGINT, set_key BINARY, "
+        _sketches(), "doc_id BIGINT, h BIGINT, n_shingles BIGINT, set_key BINARY, "
         "packed ARRAY<BIGINT>, bands ARRAY<BIGINT>").checkpoint()
     # equal sets have equal signatures, so any document's will do
     nodes = (sketches.where("n_shingles > 0").groupBy("set_key")
@@ -242,9 +240,44 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = (nodes.select("node", "set_key", "doc_id").join(groups, "node", "left")
               .withColumn("group", F.coalesce("component", "node")))
     least = labels.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    labels = labels.join(least, "group").select("set_key", "component_id")
-    return (sketches.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
-            .select("doc_id", "n_shingles",
+    labels = labels.join(least, "group").select("set_key", "group", "component_id")
+    return (sketches.select("doc_id", "h", "n_shingles", "set_key").join(labels, "set_key", "left")
+            .select("doc_id", "h", "n_shingles", "group",
                     F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                    .otherwise(F.col("doc_id")).alias("component_id"))
+                    .otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Group of every document of ``docs``: (doc_id, n_shingles, component_id, kept).
+
+    ``component_id`` is the smallest id among the documents that links lead
+    to, the document itself included; ``kept`` marks the document that bears
+    it. Texts that are null or without words have no shingles and are groups of
+    their own. A repeated id gives a row each time. A document without an id
+    can be in a group, but isn't kept if the group has a document with one.
+    """
+    return (_grouped(docs, id_col, text_col).select("doc_id", "n_shingles", "component_id")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, whether or not ids are repeated.
+
+    The row with the smallest id stays, one without an id only if no other has one;
+    among equal ids hashes decide, so the choice doesn't depend on the order of rows.
+    Of texts without words one stays for each id, and all that have no id.
+    """
+    # no id counts as 0: rows that this confuses have equal texts, so only one of them stays anyway
+    known = F.coalesce("doc_id", F.lit(0)).alias("__id")
+    chosen = (_grouped(docs, id_col, text_col).where("n_shingles > 0 OR doc_id IS NOT NULL")
+              .groupBy(F.col("n_shingles") > 0, F.coalesce("group", "doc_id"))
+              .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "h")).alias("row"))
+              .select("row.doc_id", F.col("row.h").alias("__h")).select(known, "__h"))
+    number = F.col(id_col).cast("long")
+    blank = number.isNull() & F.coalesce(F.btrim(text_col, F.lit(" \t\n\v\f\r")) == "", F.lit(True))
+    same = Window.partitionBy("__id", "__h").orderBy(number.isNull(), F.xxhash64(*docs.columns))
+    single = (docs.where(~blank)
+              .withColumns({"__id": F.coalesce(number, F.lit(0)), "__h": F.xxhash64(text_col)})
+              .withColumn("__n", F.row_number().over(same)).where("__n = 1"))
+    return (single.join(chosen, ["__id", "__h"], "left_semi").select(*docs.columns)
+            .unionByName(docs.where(blank)))

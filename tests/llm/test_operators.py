@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import (bpe, language_id, leaks, near_dedup, passages, quality, token_counts,
                         url_filter, vector_index, warc)
 from quarry.llm.components import connected_components
@@ -72,6 +73,20 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(6)
+    a, b, c, d = (invented(rng, 60) for _ in range(4))
+    rows = [(1, a), (1, a), (1, b), (2, b + " more"), (2, c), (3, a + " more"), (4, d), (4, d + " more"),
+            (None, d), (5, ""), (5, ""), (5, c + " more"), (0, "zero"), (None, "zero"), (None, ""), (None, "")]
+    left = corpus_pipeline.drop_near_duplicates(spark, docs_of(spark, rows), "")
+    assert left.columns == ["doc_id", "text", "id", "words", "node"]
+    got = sorted(((r["doc_id"], r["text"]) for r in left.collect()), key=str)
+    fours = [row for row in got if row[0] == 4]
+    assert len(fours) == 1 and fours[0] in rows
+    want = [(1, a), (1, b), (2, c), *fours, (5, ""), (0, "zero"), (None, ""), (None, "")]
+    assert got == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("docs_per_part", [3, passages.DOCS_PER_PART])
 def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, docs_per_part):
     monkeypatch.setattr(passages, "DOCS_PER_PART", docs_per_part)
