@@ -205,6 +205,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # equal sets have equal signatures, so any document's will do
     nodes = (sketches.where("n_shingles > 0").groupBy("set_key")
              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                  F.min(F.struct(F.isnull("doc_id"), "doc_id", "h")).alias("row"),
                   F.first("packed").alias("packed"),
                   F.first("bands").alias("bands"))
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
@@ -213,8 +214,13 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     shared = (in_bucket.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
     members = in_bucket.join(shared, "bucket").checkpoint()
     fullness = members.groupBy("node").agg(F.sum("size").alias("fullness")).checkpoint()
-    wanted = fullness.select("node").join(nodes.select("node", "doc_id", "set_key"), "node")
-    sets = (texts.join(wanted, "doc_id").select("node", "set_key", "text")
+    wanted = fullness.select("node").join(nodes, "node").select(
+        "node", "set_key", F.coalesce("row.doc_id", F.lit(0)).alias("known"), F.col("row.h").alias("h"))
+    # an id points to few texts, but very many rows without one can have the same text
+    one_each = texts.where("doc_id IS NOT NULL").unionByName(
+        texts.where("doc_id IS NULL").dropDuplicates(["text"]))
+    sets = (one_each.withColumn("known", F.coalesce("doc_id", F.lit(0))).join(wanted, ["known", "h"])
+            .select("node", "set_key", "text")
             .mapInArrow(_sets, "node BIGINT, shingles ARRAY<BIGINT>").dropDuplicates(["node"])
             .checkpoint())
     members = members.select("bucket", "node").join(

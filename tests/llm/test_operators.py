@@ -73,6 +73,17 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_documents_without_ids_link_others(spark):
+    rng = random.Random(8)
+    words = invented(rng, 100).split()
+    ends = invented(rng, 60).split()
+    chain = [" ".join(words + ends[i:i + 40]) for i in (0, 10, 20)]  # only neighbours are similar enough
+    lone = invented(rng, 50)
+    rows = [(7, chain[0]), (None, chain[1]), (None, chain[1]), (9, chain[2]), (None, lone), (3, lone + " more")]
+    got = {(r["doc_id"], r["component_id"]) for r in near_dedup.near_duplicates(docs_of(spark, rows)).collect()}
+    assert got == {(7, 7), (None, 7), (9, 7), (None, 3), (3, 3)}
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(6)
     a, b, c, d = (invented(rng, 60) for _ in range(4))
