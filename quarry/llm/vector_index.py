@@ -21,7 +21,7 @@ QUERY_ROWS = 1024
 LINKS = 16  # chosen by each node on a level; up to twice as many are kept
 BREADTH = 96  # candidates held while searching the bottom level
 
-_INDEX = ("dim INT, shard INT, ids ARRAY<BIGINT>, vectors ARRAY<FLOAT>, "
+_INDEX = ("dim INT, shard INT, ids ARRAY<BIGINT>, points ARRAY<BIGINT>, vectors ARRAY<FLOAT>, "
           "level_sizes ARRAY<INT>, nodes ARRAY<INT>, neighbours ARRAY<INT>")
 
 
@@ -88,7 +88,8 @@ def build_shard(shard: pd.DataFrame) -> pd.DataFrame:
         neighbours.append(link_level(distances[np.ix_(own, own)] if level else distances).ravel())
     return pd.DataFrame({
         "dim": [shard["dim"].iat[0]], "shard": [shard["shard"].iat[0]],
-        "ids": [shard["vec_id"].to_numpy()], "vectors": [vectors.ravel()], "level_sizes": [sizes],
+        "ids": [shard["vec_id"].to_numpy()], "points": [shard["point"].to_numpy()],
+        "vectors": [vectors.ravel()], "level_sizes": [sizes],
         "nodes": [np.concatenate(nodes).astype(np.int32)], "neighbours": [np.concatenate(neighbours)]})
 
 
@@ -150,10 +151,10 @@ def usable(v: Column) -> Column:
 
 
 def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> tuple[DataFrame, int]:
-    """The graphs of ``vectors`` (vec_id, v), one row per shard, and the number of shards."""
+    """The graphs of ``vectors`` (vec_id, point, v), one row per shard, and the number of shards."""
     shards = max(1, -(-vectors.count() // shard_rows))
     dealt = vectors.select(
-        "vec_id", "v", F.size("v").alias("dim"),
+        "vec_id", "point", "v", F.size("v").alias("dim"),
         F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"))
     return dealt.groupBy("dim", "shard").applyInPandas(build_shard, _INDEX).checkpoint(), shards
 
@@ -172,40 +173,46 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
         return (df.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vec_col).alias("v"))
                 .where(F.col("vec_id").isNotNull() & usable(F.col("v"))))
 
-    # beyond k + 1 copies, those with larger ids can't be among the nearest
+    # equal vectors are one point; beyond k + 1 copies, those with larger ids can't be among the nearest
     copies = (clean(vectors)
               .withColumn("n", F.row_number().over(Window.partitionBy("v").orderBy("vec_id")))
               .where(F.col("n") <= k + 1)
-              .withColumn("first", F.min("vec_id").over(Window.partitionBy("v"))).checkpoint())
-    index, shards = build_index(copies.where("n = 1").select("vec_id", "v"))
-
-    asked = clean(queries).groupBy("vec_id").agg(F.min("v").alias("v"))
+              .withColumn("point", F.monotonically_increasing_id())
+              .withColumn("point", F.min("point").over(Window.partitionBy("v"))).checkpoint())
+    index, shards = build_index(copies.where("n = 1").select("vec_id", "point", "v"))
+
+    # a query passes over all points of its own id
+    own = copies.groupBy("vec_id").agg(F.count_distinct("point").alias("own")).where("own > 1")
+    asked = (clean(queries).groupBy("vec_id").agg(F.min("v").alias("v")).join(own, "vec_id", "left")
+             .withColumn("most", k + F.coalesce("own", F.lit(1))))
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
     asked = asked.select(
-        F.col("vec_id").alias("query_id"), "v", F.size("v").alias("dim"),
+        F.col("vec_id").alias("query_id"), "v", "most", F.size("v").alias("dim"),
         F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     copied = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(graph: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if graph.empty or block.empty:
-            return pd.DataFrame({"query_id": [], "first": [], "score": []})
+            return pd.DataFrame({"query_id": [], "most": [], "first": [], "point": [], "score": []})
         own = graph.iloc[0]
         ids = np.asarray(own["ids"])
         points = np.vstack(block["v"].to_numpy()).astype(np.float64)
-        found = search_shard(own, points, k + 1)
+        found = search_shard(own, points, int(block["most"].max()))
         query, place = np.nonzero(found < len(ids))
         at = found[query, place]
         stored = np.asarray(own["vectors"], np.float64).reshape(len(ids), -1)
-        return pd.DataFrame({"query_id": block["query_id"].to_numpy()[query], "first": ids[at],
+        return pd.DataFrame({"query_id": block["query_id"].to_numpy()[query],
+                             "most": block["most"].to_numpy()[query], "first": ids[at],
+                             "point": np.asarray(own["points"])[at],
                              "score": np.sqrt(((stored[at] - points[query]) ** 2).sum(axis=1))})
 
     keys = ("dim", "shard", "block")
     found = copied.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(
-        search, "query_id BIGINT, first BIGINT, score DOUBLE")
+        search, "query_id BIGINT, most BIGINT, first BIGINT, point BIGINT, score DOUBLE")
     order = Window.partitionBy("query_id").orderBy("score", "first")
-    found = found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1).drop("n")
+    found = found.withColumn("n", F.row_number().over(order)).where("n <= most")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.join(copies.select("first", "vec_id"), "first").where("vec_id <> query_id")
+    return (found.join(copies.select("point", "vec_id"), "point").where("vec_id <> query_id")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -177,6 +177,23 @@ def test_vector_search_recall_and_copies(spark):
     assert got[got["query_id"] == 0].sort_values("rank")["vec_id"].tolist() == list(range(100, 110))
 
 
+def test_vector_search_with_repeated_ids(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(300, 8)).astype(np.float32)
+    ids = np.r_[np.arange(290), [0, 0, 0, 5, 5, 6, 7, 8, 9, 9]]
+    vectors[290:293] = vectors[0] + np.float32(0.01) * vectors[290:293]
+    df = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)],
+                               "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    got = vector_index.nearest(df, df.where("vec_id < 20"), 10).toPandas()
+    for q in range(20):
+        asks = min(v.tolist() for i, v in zip(ids, vectors) if i == q)
+        far = np.sqrt(((vectors.astype(float) - np.array(asks)) ** 2).sum(axis=1))
+        want = [n for n in np.lexsort((ids, far)) if ids[n] != q][:10]
+        own = got[got["query_id"] == q].sort_values("rank")
+        assert own["vec_id"].tolist() == ids[want].tolist()
+        assert np.allclose(own["score"], far[want], atol=1e-12)
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(3, "http://a/ b", "same\r\n\r\nWARC/1.1"), (1, None, "same\r\n\r\nWARC/1.1"), (2, "u", None),
              (4, "u", ""), (5, "u", "é" * 40_000)]
