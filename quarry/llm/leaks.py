@@ -12,26 +12,30 @@ answer stand in the passage.
 
 from __future__ import annotations
 
+import pickle
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quarry.llm.batches import Memo, slices
 from quarry.llm.hashing import words
+from quarry.llm.storage import stored
 
 # Passages overlap by half, so each stretch of half their length is within one.
 PASSAGE_WORDS = 128
 LEAST_SCORE = 0.6
 LEAST_OVERLAP = 0.5
-ITEMS_PER_INDEX = 20_000
+ITEMS_PER_INDEX = 20_000  # a long item counts as several
 LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 
+_LEAK = ["item_id", "score", "question_overlap", "answer_overlap"]
 _K1, _B, _BLOCK = 1.2, 0.75, 64
 _GROUP_SCORES = 1 << 24  # 64 MB
 
@@ -68,27 +72,24 @@ class Postings:
 
 
 class ItemIndex:
-    """BM25 index of test items, each cut into parts of at most half a passage."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        self.parts: list[tuple[int, set, set]] = []
-        counts = []
-        for item_id, text in items:
-            terms = [t for t in map(term, words(text)) if t]
-            for part in cut_item(terms):
-                self.parts.append((item_id, *question_and_answer(part)))
-                counts.append(Counter(part))
-        df = Counter(t for c in counts for t in c)
-        mean = sum(sum(c.values()) for c in counts) / max(1, len(counts))
+    """BM25 index of some of the items' parts (item_id, terms).
+
+    ``df`` has the number of parts with each term, of all ``total`` parts, and
+    ``mean`` is their mean length, so scores don't depend on how parts are shared out.
+    """
+
+    def __init__(self, parts: list[tuple[int, list[str]]], df: dict[str, int], total: int, mean: float):
+        self.parts = [(item_id, *question_and_answer(terms)) for item_id, terms in parts]
+        counts = [Counter(terms) for _, terms in parts]
         postings = defaultdict(lambda: ([], []))
         for n, c in enumerate(counts):
             length = _K1 * (1 - _B + _B * sum(c.values()) / mean)
-            own = {t: np.log1p((len(counts) - df[t] + 0.5) / (df[t] + 0.5)) * f * (_K1 + 1) / (f + length)
+            own = {t: np.log1p((total - df[t] + 0.5) / (df[t] + 0.5)) * f * (_K1 + 1) / (f + length)
                    for t, f in c.items()}
-            total = sum(own.values())
+            whole = sum(own.values())
             for t, score in own.items():
                 postings[t][0].append(n)
-                postings[t][1].append(float(score / total))
+                postings[t][1].append(float(score / whole))
         self.ids = {t: i for i, t in enumerate(postings)}
         self.postings = [Postings(*p) for p in postings.values()]
         # the greatest score of each term in each group of a few parts; the last row is for others
@@ -159,43 +160,85 @@ class ItemIndex:
                 item, question, answer = self.parts[part]
                 overlaps = [len(side & pairs) / len(side) for side in (question, answer)]
                 if min(overlaps) >= LEAST_OVERLAP:
-                    best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (score, *overlaps))
+                    # sums differ in their last digits with the order of terms
+                    best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (round(score, 9), *overlaps))
         return [(item, *scores) for item, scores in sorted(best.items())]
 
 
+def _part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        rows = [(item_id, part) for item_id, text in zip(*(c.to_pylist() for c in batch.columns))
+                for part in cut_item([t for t in map(term, words(text)) if t])]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.string()))],
+            names=["item_id", "terms"])
+
+
+def build_indexes(items: DataFrame) -> tuple[DataFrame, int]:
+    """Pickled indexes (share, index) of ``items`` (id, text) in the shared folder, and their number."""
+    parts = stored(items.mapInArrow(_part_rows, "item_id BIGINT, terms ARRAY<STRING>"), "leak-items")
+    total, mean = parts.agg(F.count(F.lit(1)), F.avg(F.size("terms"))).first()
+    shares = -(-total // ITEMS_PER_INDEX)
+    dealt = parts.withColumn("share", F.pmod(F.xxhash64("item_id", "terms"), F.lit(max(1, shares))).cast("int"))
+    terms = dealt.select("share", F.explode(F.array_distinct("terms")).alias("term"))
+    df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+
+    def build(key: tuple, own: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        rows = sorted((i, list(t)) for i, t in zip(own["item_id"].tolist(), own["terms"]))
+        index = ItemIndex(rows, dict(zip(known["term"], known["df"].tolist())), total, mean)
+        return pd.DataFrame({"share": [key[0]], "index": [pickle.dumps(index)]})
+
+    known = terms.distinct().join(df, "term").select(F.col("share").alias("of"), "term", "df")
+    indexes = dealt.groupBy("share").cogroup(known.groupBy("of")).applyInPandas(build, "share INT, index BINARY")
+    return stored(indexes, "leak-indexes"), shares
+
+
+def _search(index: Broadcast):
+    """Rows (h, g, item_id, score, question_overlap, answer_overlap) of the leaks in texts (h, g, text)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pickle.loads(index.value)
+
+        def number(word: bytes) -> int:  # -1: not in any item, -2: not a word
+            return found.ids.get(t, -1) if (t := term(word)) else -2
+
+        known = Memo(number)
+        for batch in slices(batches):
+            rows = [(h.as_py(), g.as_py(), *leak) for h, g, text in zip(*batch.columns)
+                    for leak in found.leaks(words(text.as_py()), known)]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, pa.int64() if i < 3 else pa.float64()) for i, c in enumerate(zip(*rows))],
+                    names=["h", "g", *_LEAK])
+    return run
+
+
 def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", out: str = "leaks",
                id_col: str = "item_id", item_col: str = "text") -> DataFrame:
     """``docs`` with a column ``out``: the items that each row's whole text contains.
 
     Null and empty texts contain nothing, and so do null items and items without a
     word. An item can be found once in a row, at its best score. Items are indexed in
-    shares of at most about 20,000, each sent to the executors by itself.
+    shares of about 20,000. Each share is searched by a job of its own, which stores
+    what it finds, so only one index at a time is in memory.
     """
-    items = (items.select(F.col(id_col).cast("long").alias("id"), F.col(item_col).alias("text"))
-             .dropna().distinct())
-    shares = max(1, -(-items.count() // ITEMS_PER_INDEX))
-    result = docs.withColumn(out, F.array().cast(LEAKS))
-    schema = StructType(result.schema.fields)
+    indexes, shares = build_indexes(
+        items.select(F.col(id_col).cast("long").alias("id"), F.col(item_col).alias("text")).dropna().distinct())
+    # equal texts have equal leaks, so two hashes of the text say where they belong
+    hashes = {"h": F.xxhash64(text_col), "g": F.xxhash64(F.lit(1), text_col)}
+    texts = docs.select(*(c.alias(n) for n, c in hashes.items()), F.col(text_col).alias("text"))
+    found = None
     for share in range(shares):
-        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(shares)) == share)
-        index = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex(sorted((r["id"], r["text"]) for r in own.collect())))
-
-        def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            found = index.value
-
-            def number(word: bytes) -> int:  # -1: not in any item, -2: not a word
-                return found.ids.get(t, -1) if (t := term(word)) else -2
-
-            known = Memo(number)
-            for batch in slices(batches):
-                texts = batch.column(batch.schema.get_field_index(text_col))
-                before = batch.column(batch.num_columns - 1)
-                leaks = pa.array(
-                    [old + [dict(zip(("item_id", "score", "question_overlap", "answer_overlap"), leak))
-                            for leak in found.leaks(words(t.as_py()), known)]
-                     for old, t in zip(before.to_pylist(), texts)], before.type)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], leaks], names=batch.schema.names)
-
-        result = result.mapInArrow(run, schema)
-    return result
+        for row in indexes.where(F.col("share") == share).collect():
+            index = docs.sparkSession.sparkContext.broadcast(bytes(row["index"]))
+            own = stored(texts.mapInArrow(
+                _search(index), "h BIGINT, g BIGINT, item_id BIGINT, score DOUBLE, "
+                "question_overlap DOUBLE, answer_overlap DOUBLE"), "leaks")
+            index.destroy()
+            found = own if found is None else found.unionByName(own)
+    if found is None:
+        return docs.withColumn(out, F.array().cast(LEAKS))
+    best = (found.groupBy("h", "g", "item_id").agg(F.max(F.struct(*_LEAK[1:])).alias("best"))
+            .groupBy(F.col("h").alias("__h"), F.col("g").alias("__g"))
+            .agg(F.sort_array(F.collect_list(F.struct("item_id", "best.*"))).alias("__leaks")))
+    return (docs.withColumns({f"__{n}": c for n, c in hashes.items()}).join(best, ["__h", "__g"], "left")
+            .select(*docs.columns, F.coalesce("__leaks", F.array()).cast(LEAKS).alias(out)))

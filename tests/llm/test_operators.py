@@ -227,6 +227,23 @@ def test_ends_of_long_items_are_no_leaks(spark):
     assert got == {(n, n) for n, _ in items}
 
 
+def test_leak_scores_do_not_depend_on_shares(spark, monkeypatch):
+    rng = random.Random(12)
+    items = [(i, invented(rng, rng.randrange(20, 200))) for i in range(30)]
+    rows = [(i, f"{invented(rng, 100)} {' '.join(text.split()[:-4])} {invented(rng, 50)}") for i, text in items]
+    rows += [(100, " ".join(text for _, text in items[:5])), (101, None)]
+
+    def search():
+        found = leaks.with_leaks(docs_of(spark, rows), spark.createDataFrame(items, "item_id BIGINT, text STRING"))
+        return {r["doc_id"]: [(k["item_id"], *(round(x, 9) for x in k[1:])) for k in r["leaks"]]
+                for r in found.collect()}
+
+    whole = search()
+    assert {i for i, *_ in whole[100]} == set(range(5)) and whole[101] == []
+    monkeypatch.setattr(leaks, "ITEMS_PER_INDEX", 20)
+    assert search() == whole
+
+
 def test_languages_and_quality_on_held_out_rows(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
