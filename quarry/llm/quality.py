@@ -114,10 +114,18 @@ def learn_evidence(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                .where(F.col("strength") >= _LEAST_Z).orderBy(F.desc("strength"), "feature")
                .limit(MAX_FEATURES).select("feature").collect()]
     number = {f: i for i, f in enumerate(telling)}
-    sample_rows = seen.select(F.array_intersect("features", F.lit(telling or [""])).alias("f"), *FAULTS).collect()
-    present = [[number[f] for f in row["f"]] for row in sample_rows]
-    fits = [fit_logistic(present, np.array([row[f] for row in sample_rows]), len(telling)) for f in FAULTS]
-    return {f: tuple(float(w[i]) for _, w in fits) for f, i in number.items()} | {"": tuple(b for b, _ in fits)}
+    kept = seen.select(F.array_intersect("features", F.lit(telling or [""])).alias("features"), *FAULTS)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((sorted(map(number.get, features)), *faults) for batch in batches
+                      for features, *faults in zip(*(c.to_pylist() for c in batch.columns)))
+        fits = [fit_logistic([r[0] for r in rows], np.array([r[i] for r in rows]), len(telling))
+                for i in range(1, len(FAULTS) + 1)]
+        yield pa.RecordBatch.from_pydict({"base": [b for b, _ in fits], "weights": [w for _, w in fits]})
+
+    # the bounded sample is fitted in one task; only the weights reach the driver
+    fits = kept.repartition(1).mapInArrow(fit, "base DOUBLE, weights ARRAY<DOUBLE>").collect()
+    return {f: tuple(w["weights"][i] for w in fits) for f, i in number.items()} | {"": tuple(w["base"] for w in fits)}
 
 
 def with_evidence(docs: DataFrame, evidence: dict[str, tuple[float, ...]],
