@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, language_id, leaks, near_dedup, passages, quality
+from quarry.llm import bpe, language_id, leaks, near_dedup, passages, quality, secret_scan
 from quarry.llm import token_counts as pieces
 from quarry.llm import url_filter, vector_index, warc
 from quarry.session import run_dir
@@ -100,3 +100,18 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text", "source", "lang")
     judged = quality.judge_documents(docs, quality_labels(spark, root), F.col("source"), F.col("lang"))
     return judged.select("doc_id", "source", "p_low_quality", "p_toxic", (~F.col("rejected")).alias("kept"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: how many each pattern finds, and the places of all."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.learn_model(docs))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+
+    kinds = [kind for kind, *_ in secret_scan.PATTERNS]
+    base = F.filter("secrets", lambda s: s.kind.isin(kinds))
+    return found.select(
+        "doc_id", *(F.size(F.filter("secrets", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in kinds),
+        F.sha2(places(base).cast("binary"), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
