@@ -110,8 +110,10 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
 
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s.kind.isin(*kinds))
+
     kinds = [kind for kind, *_ in secret_scan.PATTERNS]
-    base = F.filter("secrets", lambda s: s.kind.isin(kinds))
     return found.select(
-        "doc_id", *(F.size(F.filter("secrets", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in kinds),
-        F.sha2(places(base).cast("binary"), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+        "doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds),
+        F.sha2(places(of(*kinds)).cast("binary"), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))

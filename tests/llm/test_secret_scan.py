@@ -1,5 +1,6 @@
 """Secrets found by patterns and by the learned tagger. All credentials here are made up."""
 
+import hashlib
 import random
 import re
 from itertools import product
@@ -8,6 +9,8 @@ import numpy as np
 import pytest
 
 from quarry.llm import secret_scan as scan
+from quarry.llm.jobs import document_secrets
+from quarry.sources.tables import read_table
 
 DOCS = "doc_id BIGINT, text STRING, secrets STRING"
 
@@ -76,3 +79,20 @@ def test_nothing_to_learn_from(spark):
         docs = spark.createDataFrame(rows, DOCS)
         found = scan.find_secrets(docs, scan.learn_model(docs)).collect()
         assert [r["secrets"] for r in found] == [[] for _ in rows]
+
+
+def test_digests_of_all_documents(spark, root):
+    texts = {r["doc_id"]: r["text"] or "" for r in read_table(spark, root, "documents").collect()}
+    rows = document_secrets(spark, root).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text, base = texts[r["doc_id"]], []
+        for kind, pattern, group, least in [
+                ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", 2, 12),
+                ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]:
+            base.append([(m.start(), f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, text)
+                         if len(m[group]) >= least])
+        lines = ",".join(span for _, span in sorted(sum(base, []), key=lambda s: s[0]))
+        assert (r["n_assign"], r["n_access"], r["n_hex"]) == tuple(map(len, base))
+        assert r["base_sha256"] == hashlib.sha256(lines.encode()).hexdigest()
+        assert set(lines.split(",")) - {""} <= set(r["spans"].split(","))
