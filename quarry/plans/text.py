@@ -62,7 +62,9 @@ def dedup_near(spark: SparkSession, root: str, threshold: float = 0.8, n: int =
 # Each replacement of the redaction, in the order applied: (count column, pattern, mask).
 REDACTIONS = [
     ("secrets", r"[A-Za-z0-9]{32,}", "[SECRET]"),
-    ("emails", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", "[EMAIL]"),
+    # starts only where a run of such characters does, or where the last match ended: a long run
+    # without an address is read once instead of from each of its characters
+    ("emails", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", "[EMAIL]"),
     ("ips", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])", "[IP]"),
     ("phones", r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}", "[PHONE]"),
     ("numbers", r"(?<![0-9])[0-9]{13,19}(?![0-9])", "[NUMBER]"),

@@ -40,27 +40,33 @@ def _read_prior(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _write_partitions(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_partitions(df: DataFrame, path: str, batch_id: int, day: str = "part_date") -> None:
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("part_date", "batch").parquet(path))
+     .partitionBy(day, "batch").parquet(path))
 
 
 def first_arrivals(batch: DataFrame, batch_id: int, out: str, key: str, order: list[Column],
-                   time_col: str, horizon: str, date_of: Callable[[Column], Column]) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` is new: first copy in the batch, not in ``out``."""
+                   time_col: str, horizon: str, date_of: Callable[[Column], Column],
+                   day: str = "part_date") -> DataFrame:
+    """Rows of ``batch`` whose ``key`` is new: first copy in the batch, not in ``out``.
+
+    Rows of ``out`` older than ``horizon`` before the batch are not read, unless the batch
+    has rows without a time, which can repeat any of them.
+    """
     spark = batch.sparkSession
     w = Window.partitionBy(key).orderBy(*order)
     firsts = (batch.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
               .drop("__rn"))
     prior = _read_prior(spark, out)
     if prior is not None:
-        oldest = batch.agg(F.min(time_col)).first()[0]
-        if oldest is not None:
-            lo = spark.range(1).select(
-                date_of(F.lit(oldest) - F.expr(f"INTERVAL {horizon}")).alias("d")).first()[0]
-            seen = prior.where((F.col("batch") < batch_id) & (F.col("part_date") >= F.lit(lo))) \
-                .select(key)
+        oldest, untimed = batch.agg(F.min(time_col), F.count_if(F.col(time_col).isNull())).first()
+        if oldest is not None or untimed:
+            seen = prior.where(F.col("batch") < batch_id)
+            if not untimed:
+                recent = date_of(F.lit(oldest) - F.expr(f"INTERVAL {horizon}"))
+                seen = seen.where((F.col(day) >= recent) | F.col(day).isNull())
+            seen = seen.select(key)
             firsts = firsts.join(seen, key, "left_anti")
     return firsts
 
@@ -104,9 +110,8 @@ def ingest_batch(out: str, quarantine: str) -> Callable[[DataFrame, int], None]:
             .persist(StorageLevel.MEMORY_AND_DISK)
         valid = tagged.where(F.col("reason").isNull()).drop("reason")
         new = first_arrivals(valid, batch_id, out, "event_id", [F.col("received_at")],
-                             "received_at", "24 HOURS", _utc_date)
-        _write_partitions(normalise(new).select(*CLEAN_COLUMNS)
-                          .withColumn("part_date", F.col("event_date")), out, batch_id)
+                             "received_at", "24 HOURS", _utc_date, "event_date")
+        _write_partitions(normalise(new).select(*CLEAN_COLUMNS), out, batch_id, "event_date")
         _write_partitions(tagged.where(F.col("reason").isNotNull())
                           .withColumn("part_date", _utc_date(F.col("received_at"))),
                           quarantine, batch_id)

@@ -87,11 +87,13 @@ def test_stream_ingest_survives_restart(spark, root):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_stream_app_sessions_match_batch(spark, folder):
-    # the stream's input arrives in received_at order: stage the table that way
     work = tempfile.mkdtemp(prefix="quarry-arrivals-")
     source = os.path.join(work, "source")
-    (spark.read.parquet(os.path.join(path_of(folder), "app_events.parquet"))
-     .orderBy("received_at").coalesce(1).write.parquet(source))
+    log = spark.read.parquet(os.path.join(path_of(folder), "app_events.parquet"))
+    if folder == "odd":
+        log.repartition(8).write.parquet(source)  # copies of an event lie in different files, in any order
+    else:
+        log.orderBy("received_at").coalesce(1).write.parquet(source)
     base = os.path.join(work, "out")
     sw.run_device_sessions(spark, source, base)
     assert_matches_sql(sw.final_device_sessions(spark, source, base), sw.STREAM_APP_SESSIONS_SQL,
@@ -100,14 +102,16 @@ def test_stream_app_sessions_match_batch(spark, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_stream_app_window_counts_match_batch(spark, folder):
-    # the stream's input arrives in received_at order: stage the table that way
     work = tempfile.mkdtemp(prefix="quarry-arrivals-")
     source = os.path.join(work, "source")
-    (spark.read.parquet(os.path.join(path_of(folder), "app_events.parquet"))
-     .orderBy("received_at").coalesce(1).write.parquet(source))
+    log = spark.read.parquet(os.path.join(path_of(folder), "app_events.parquet"))
+    if folder == "odd":
+        log.repartition(8).write.parquet(source)  # copies of an event lie in different files, in any order
+    else:
+        log.orderBy("received_at").coalesce(1).write.parquet(source)
     base = os.path.join(work, "out")
     sw.run_app_window_counts(spark, source, base)
-    assert_matches_sql(sw.final_app_window_counts(spark, base), sw.STREAM_APP_WINDOW_COUNTS_SQL,
+    assert_matches_sql(sw.final_app_window_counts(spark, source, base), sw.STREAM_APP_WINDOW_COUNTS_SQL,
                        path_of(folder))
 
 
@@ -123,5 +127,25 @@ def test_stream_app_window_counts_survive_restart(spark, root):
                 os.link(os.path.join(piece, f), os.path.join(source, f"arrival-{i:03d}.parquet"))
         # stopped and started again after every arrival
         sw.run_app_window_counts(spark, source, base, max_files_per_trigger=1)
-    assert_matches_sql(sw.final_app_window_counts(spark, base), sw.STREAM_APP_WINDOW_COUNTS_SQL,
+    assert_matches_sql(sw.final_app_window_counts(spark, source, base), sw.STREAM_APP_WINDOW_COUNTS_SQL,
                        root)
+
+
+def test_stream_dedup_remembers_events_without_a_time(spark):
+    # made-up deliveries in two files: copies of an event that lack the time, first or later
+    source, base = tempfile.mkdtemp(prefix="quarry-untimed-"), tempfile.mkdtemp(prefix="quarry-untimed-out-")
+    early, late = "2024-01-01 10:00:00", "2024-01-03 10:00:00"
+    for batch in ([(1, None), (2, early), (3, early)], [(1, None), (1, late), (2, None), (3, early), (4, late)]):
+        rows = [(i, t, 1, "view", 0.5, None) for i, t in batch]
+        (spark.createDataFrame(rows, "event_id BIGINT, ts STRING, user_id BIGINT, event_type STRING, value DOUBLE, "
+                               "props STRING").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+         .coalesce(1).write.mode("append").parquet(source))
+        sd.run_events_dedup(spark, source, base)
+    got = spark.read.parquet(f"{base}/events").select("event_id", F.col("ts").isNull()).collect()
+    assert sorted(map(tuple, got)) == [(1, True), (2, False), (3, False), (4, False)]
+
+
+def test_stream_ingest_partitions_by_event_date(spark, small_root):
+    base = tempfile.mkdtemp(prefix="quarry-ingest-")
+    sd.run_ingest(spark, f"{small_root}/app_events.parquet", base)
+    assert all(d.startswith(("event_date=", "_", ".")) for d in os.listdir(f"{base}/events"))

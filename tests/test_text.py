@@ -47,10 +47,13 @@ def table(folder, name):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_redact_text_brute_force(spark, folder):
+    patterns = [("[A-Za-z0-9]{32,}", "[SECRET]"), (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", "[EMAIL]"),
+                (r"(?<![0-9.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![0-9.])", "[IP]"),
+                (r"\(\d{3}\) \d{3}-\d{4}|\d{3}-\d{3}-\d{4}", "[PHONE]"), (r"(?<!\d)\d{13,19}(?!\d)", "[NUMBER]")]
     got = {r["doc_id"]: tuple(r) for r in tx.redact_text(spark, path_of(folder)).collect()}
     for doc_id, text, *_ in table(folder, "documents"):
         counts = []
-        for _, pattern, mask in tx.REDACTIONS:
+        for pattern, mask in patterns:
             if text is None:
                 counts.append(0)
                 continue
@@ -60,6 +63,14 @@ def test_redact_text_brute_force(spark, folder):
         assert got[doc_id] == (doc_id, text, *counts)
 
 
+def test_redaction_of_long_runs_and_adjacent_addresses(spark):
+    # made-up texts; a run of a million characters has to take seconds, not hours
+    texts = ["a-" * 500_000, "a@b.com-c@d.org", "x.y@z.co1@q.net", "@a.bc", "a@b", "a@" + "b." * 100_000]
+    got = tx.redact_columns(spark.createDataFrame(list(enumerate(texts)), "i INT, text STRING")).orderBy("i").collect()
+    want = [regex.subn(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", "[EMAIL]", t) for t in texts[1:5]]
+    assert [(r["text"], r["emails"]) for r in got] == [(texts[0], 0), *want, (texts[5], 0)]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_benchmark_overlap_brute_force(spark, folder):
     got = {(r["doc_id"], r["item_id"]): (r["shared"], r["item_grams"])
