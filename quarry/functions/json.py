@@ -21,7 +21,7 @@ def parse(text: Column) -> Column:
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+    return F.when(in_object.isNotNull(), F.variant_get(in_array, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:

@@ -103,12 +103,6 @@ def normalise(raw: DataFrame) -> DataFrame:
             .withColumn("event_date", utc_date(F.col("received_at"))))
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
-    """Valid rows, first delivery per event_id, in the clean table's columns."""
-    valid = raw.where(reject_reason().isNull())
-    return normalise(first_deliveries(valid)).select(*CLEAN_COLUMNS)
-
-
 def quarantined(raw: DataFrame) -> DataFrame:
     """Rejected rows (every copy) with their reason and arrival day."""
     return (raw.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
@@ -127,17 +121,22 @@ def write_ingest(raw: DataFrame, table_dir: str) -> tuple[str, str]:
 
     Both are partitioned by ``event_date`` and written with dynamic partition
     overwrite: a rerun over the same input replaces the partitions it
-    produced instead of appending a second copy.
+    produced instead of appending a second copy. One pass checks the rows and
+    writes both tables: rejected rows, of which all copies stay, each count as an
+    event of their own.
     """
-    events_path, quarantine_path = f"{table_dir}/events", f"{table_dir}/quarantine"
-    spread_out = spread(raw)
-    (clean_events(spread_out).transform(by_day_files)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(events_path))
-    (quarantined(spread_out).transform(by_day_files)
+    checked = spread(raw).withColumn("reason", reject_reason())
+    rejected = F.col("reason").isNotNull()
+    firsts = keep_first(checked.withColumn("own", F.when(rejected, F.monotonically_increasing_id())),
+                        ["event_id", "own"], ["received_at"])
+    raw_values = {f"raw_{c}": F.col(c) for c in ("event_name", "currency")}
+    both = normalise(firsts.withColumns(raw_values)).withColumns(
+        {c: F.when(rejected, F.col(f"raw_{c}")).otherwise(F.col(c)) for c in ("event_name", "currency")})
+    (both.withColumn("part", F.when(rejected, "quarantine").otherwise("events"))
+     .select(*CLEAN_COLUMNS, "reason", "part").hint("rebalance", "part", "event_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(quarantine_path))
-    return events_path, quarantine_path
+     .partitionBy("part", "event_date").parquet(table_dir))
+    return f"{table_dir}/part=events", f"{table_dir}/part=quarantine"
 
 
 def read_clean(spark: SparkSession, events_path: str) -> DataFrame:
@@ -155,7 +154,7 @@ def ingest_app_events(spark: SparkSession, root: str) -> DataFrame:
     version = new_version()
     write_ingest(raw_events(spark, root), f"{table_dir}/{version}")
     commit_version(spark, table_dir, version)
-    return read_clean(spark, f"{live_version(spark, table_dir)}/events")
+    return read_clean(spark, f"{live_version(spark, table_dir)}/part=events")
 
 
 INGEST_APP_EVENTS_SQL = f"""
