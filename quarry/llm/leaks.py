@@ -7,7 +7,7 @@ greatest score of each block, which lets a search skip items that can't reach th
 threshold. Sums of the greatest scores in small groups of items show for most
 passages that nothing can reach it, and these are never searched. What is
 found counts as a leak if enough word pairs of the item's question and of its
-answer stand in the passage.
+answer stand there. Long items are searched in parts, but judged as a whole.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ ITEMS_PER_INDEX = 20_000  # a long item counts as several
 LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 
 _LEAK = ["item_id", "score", "question_overlap", "answer_overlap"]
+_FOUND = "h BIGINT, g BIGINT, item_id BIGINT, part BIGINT, enough DOUBLE, " + ", ".join(f"{c} DOUBLE" for c in _LEAK[1:])
 _K1, _B, _BLOCK = 1.2, 0.75, 64
 _GROUP_SCORES = 1 << 24  # 64 MB
 
@@ -45,20 +46,27 @@ def term(word: bytes) -> str:
     return "".join(filter(str.isalnum, word.decode("utf-8", "replace").lower()))
 
 
-def question_and_answer(terms: list[str]) -> tuple[set, set]:
-    """Word pairs of an item's first two thirds and of its last third."""
-    cut = len(terms) - max(1, len(terms) // 3)
+def question_and_answer(terms: list[str], answer_at: int) -> tuple[set, set]:
+    """Word pairs that start before the place ``answer_at``, less one, and the others."""
     pairs = list(zip(terms, terms[1:])) or [(t,) for t in terms]
-    return set(pairs[:max(1, cut - 1)]), set(pairs[max(0, cut - 1):])
+    cut = max(0, answer_at - 1)
+    return set(pairs[:cut]), set(pairs[cut:])
 
 
-def cut_item(terms: list[str]) -> list[list[str]]:
+def cut_item(terms: list[str]) -> list[tuple[list[str], int, int, int]]:
     """An item's terms in as few parts of at most half a passage as will do, about equally long.
 
-    A short rest would be found in every document that has its few words.
+    A short rest would be found in every document that has its few words. Each part
+    comes with the place where the answer, the item's last third, starts as seen from it,
+    and with the numbers of question and answer pairs in all parts.
     """
     parts = -(-len(terms) // (PASSAGE_WORDS // 2))
-    return [terms[len(terms) * i // parts:len(terms) * (i + 1) // parts] for i in range(parts)]
+    # an item of one or two words is both
+    answer_at = max(2, len(terms) - max(1, len(terms) // 3))
+    cuts = [len(terms) * i // parts for i in range(parts + 1)] if parts else []
+    rows = [(terms[a:b], answer_at - a) for a, b in zip(cuts, cuts[1:])]
+    sides = [question_and_answer(*row) for row in rows]
+    return [(*row, sum(len(q) for q, _ in sides), sum(len(a) for _, a in sides)) for row in rows]
 
 
 class Postings:
@@ -72,15 +80,16 @@ class Postings:
 
 
 class ItemIndex:
-    """BM25 index of some of the items' parts (item_id, terms).
+    """BM25 index of some of the items' parts (item_id, part, terms, answer_at, questions, answers).
 
     ``df`` has the number of parts with each term, of all ``total`` parts, and
     ``mean`` is their mean length, so scores don't depend on how parts are shared out.
     """
 
-    def __init__(self, parts: list[tuple[int, list[str]]], df: dict[str, int], total: int, mean: float):
-        self.parts = [(item_id, *question_and_answer(terms)) for item_id, terms in parts]
-        counts = [Counter(terms) for _, terms in parts]
+    def __init__(self, parts: list[tuple], df: dict[str, int], total: int, mean: float):
+        self.parts = [(item_id, part, *zip(question_and_answer(terms, answer_at), sizes))
+                      for item_id, part, terms, answer_at, *sizes in parts]
+        counts = [Counter(row[2]) for row in parts]
         postings = defaultdict(lambda: ([], []))
         for n, c in enumerate(counts):
             length = _K1 * (1 - _B + _B * sum(c.values()) / mean)
@@ -141,12 +150,13 @@ class ItemIndex:
             if score >= least:
                 found.append((item, score))
 
-    def leaks(self, tokens: list[bytes], known: Memo) -> list[tuple[int, float, float, float]]:
-        """(item, score, question overlap, answer overlap) of the items in a text."""
+    def leaks(self, tokens: list[bytes], known: Memo) -> list[tuple]:
+        """Parts of items in a text: (item, part, 1 if its own pairs are there, score, and what it adds to
+        the overlap with the item's question and answer), each in the passage that has most of it."""
         ids = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
         tokens = [tokens[i] for i in np.flatnonzero(ids >= -1)] if (ids < -1).any() else tokens
         ids = ids[ids >= -1]
-        best: dict[int, tuple[float, float, float]] = {}
+        best: dict[tuple[int, int], tuple[float, ...]] = {}
         step = PASSAGE_WORDS // 2
         for start in range(0, max(1, len(ids) - step), step):
             own = np.unique(ids[start:start + PASSAGE_WORDS])
@@ -157,26 +167,31 @@ class ItemIndex:
                 if terms is None:
                     terms = [term(w) for w in tokens[start:start + PASSAGE_WORDS]]
                     pairs = {*zip(terms, terms[1:]), *((t,) for t in terms)}
-                item, question, answer = self.parts[part]
-                overlaps = [len(side & pairs) / len(side) for side in (question, answer)]
-                if min(overlaps) >= LEAST_OVERLAP:
-                    # sums differ in their last digits with the order of terms
-                    best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (round(score, 9), *overlaps))
-        return [(item, *scores) for item, scores in sorted(best.items())]
+                item, number, *sides = self.parts[part]
+                shared = [len(side & pairs) for side, _ in sides]
+                enough = all(n >= LEAST_OVERLAP * len(side) for n, (side, _) in zip(shared, sides))
+                overlaps = [n / size if size else 1.0 for n, (_, size) in zip(shared, sides)]
+                # sums differ in their last digits with the order of terms
+                row = (float(enough), round(score, 9), *overlaps)
+                best[item, number] = max(best.get((item, number), row), row)
+        return [(*at, *scores) for at, scores in sorted(best.items())]
+
+
+_PARTS = "item_id BIGINT, part INT, terms ARRAY<STRING>, answer_at INT, questions INT, answers INT"
 
 
 def _part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.int64(), pa.int32(), pa.list_(pa.string()), *[pa.int32()] * 3]
     for batch in slices(batches):
-        rows = [(item_id, part) for item_id, text in zip(*(c.to_pylist() for c in batch.columns))
-                for part in cut_item([t for t in map(term, words(text)) if t])]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.string()))],
-            names=["item_id", "terms"])
+        rows = [(item_id, number, *part) for item_id, text in zip(*(c.to_pylist() for c in batch.columns))
+                for number, part in enumerate(cut_item([t for t in map(term, words(text)) if t]))]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
+                                         names=[c.split()[0] for c in _PARTS.split(", ")])
 
 
 def build_indexes(items: DataFrame) -> tuple[DataFrame, int]:
     """Pickled indexes (share, index) of ``items`` (id, text) in the shared folder, and their number."""
-    parts = stored(items.mapInArrow(_part_rows, "item_id BIGINT, terms ARRAY<STRING>"), "leak-items")
+    parts = stored(items.mapInArrow(_part_rows, _PARTS), "leak-items")
     total, mean = parts.agg(F.count(F.lit(1)), F.avg(F.size("terms"))).first()
     shares = -(-total // ITEMS_PER_INDEX)
     dealt = parts.withColumn("share", F.pmod(F.xxhash64("item_id", "terms"), F.lit(max(1, shares))).cast("int"))
@@ -184,7 +199,8 @@ def build_indexes(items: DataFrame) -> tuple[DataFrame, int]:
     df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
     def build(key: tuple, own: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        rows = sorted((i, list(t)) for i, t in zip(own["item_id"].tolist(), own["terms"]))
+        rows = sorted((i, n, list(t), *rest) for i, n, t, *rest in zip(*(own[c].tolist() for c in (
+            "item_id", "part", "terms", "answer_at", "questions", "answers"))))
         index = ItemIndex(rows, dict(zip(known["term"], known["df"].tolist())), total, mean)
         return pd.DataFrame({"share": [key[0]], "index": [pickle.dumps(index)]})
 
@@ -194,7 +210,7 @@ def build_indexes(items: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _search(index: Broadcast):
-    """Rows (h, g, item_id, score, question_overlap, answer_overlap) of the leaks in texts (h, g, text)."""
+    """Rows of the parts of items in texts (h, g, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = pickle.loads(index.value)
 
@@ -207,8 +223,8 @@ def _search(index: Broadcast):
                     for leak in found.leaks(words(text.as_py()), known)]
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64() if i < 3 else pa.float64()) for i, c in enumerate(zip(*rows))],
-                    names=["h", "g", *_LEAK])
+                    [pa.array(c, pa.int64() if i < 4 else pa.float64()) for i, c in enumerate(zip(*rows))],
+                    names=[c.split()[0] for c in _FOUND.split(", ")])
     return run
 
 
@@ -217,7 +233,8 @@ def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", out: s
     """``docs`` with a column ``out``: the items that each row's whole text contains.
 
     Null and empty texts contain nothing, and so do null items and items without a
-    word. An item can be found once in a row, at its best score. Items are indexed in
+    word. An item can be found once in a row, at its best score; that of an item in parts is
+    the mean score of those found. Items are indexed in
     shares of about 20,000. Each share is searched by a job of its own, which stores
     what it finds, so only one index at a time is in memory.
     """
@@ -230,15 +247,17 @@ def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", out: s
     for share in range(shares):
         for row in indexes.where(F.col("share") == share).collect():
             index = docs.sparkSession.sparkContext.broadcast(bytes(row["index"]))
-            own = stored(texts.mapInArrow(
-                _search(index), "h BIGINT, g BIGINT, item_id BIGINT, score DOUBLE, "
-                "question_overlap DOUBLE, answer_overlap DOUBLE"), "leaks")
+            own = stored(texts.mapInArrow(_search(index), _FOUND), "leaks")
             index.destroy()
             found = own if found is None else found.unionByName(own)
     if found is None:
         return docs.withColumn(out, F.array().cast(LEAKS))
-    best = (found.groupBy("h", "g", "item_id").agg(F.max(F.struct(*_LEAK[1:])).alias("best"))
+    # repeated items of one id can differ; a part of any of them counts once
+    parts = found.groupBy("h", "g", "item_id", "part").agg(F.max(F.struct("enough", *_LEAK[1:])).alias("best"))
+    whole = parts.groupBy("h", "g", "item_id").agg(F.round(F.avg("best.score"), 9).alias("score"), *(
+        F.round(F.sum(f"best.{c}"), 9).alias(c) for c in _LEAK[2:]))
+    best = (whole.where(F.least(*_LEAK[2:]) >= LEAST_OVERLAP)
             .groupBy(F.col("h").alias("__h"), F.col("g").alias("__g"))
-            .agg(F.sort_array(F.collect_list(F.struct("item_id", "best.*"))).alias("__leaks")))
+            .agg(F.sort_array(F.collect_list(F.struct(*_LEAK))).alias("__leaks")))
     return (docs.withColumns({f"__{n}": c for n, c in hashes.items()}).join(best, ["__h", "__g"], "left")
             .select(*docs.columns, F.coalesce("__leaks", F.array()).cast(LEAKS).alias(out)))

@@ -227,6 +227,16 @@ def test_ends_of_long_items_are_no_leaks(spark):
     assert got == {(n, n) for n, _ in items}
 
 
+def test_long_items_are_judged_as_a_whole(spark):
+    rng = random.Random(6)
+    item = [f"word{i}" for i in range(130)]
+    spread = " ".join(f"{' '.join(item[i:i + 44])} {invented(rng, 200)}" for i in range(0, 130, 44))
+    rows = [(1, f"{invented(rng, 90)} {' '.join(item[:43])}"), (2, " ".join(item[87:])), (3, spread),
+            (4, " ".join(item)), (5, " ".join(item[:87]))]
+    found = leaks.with_leaks(docs_of(spark, rows), spark.createDataFrame([(7, " ".join(item))], "item_id BIGINT, text STRING"))
+    assert {r["doc_id"] for r in found.collect() if r["leaks"]} == {3, 4}
+
+
 def test_leak_scores_do_not_depend_on_shares(spark, monkeypatch):
     rng = random.Random(12)
     items = [(i, invented(rng, rng.randrange(20, 200))) for i in range(30)]
