@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import slices
 
 PROFILE_SIZE = 400
-# Labelled documents per language that a profile is learned from, at most.
+# Labelled documents per language that a profile is learned from, on average if there are more.
 SAMPLE_PER_LANGUAGE = 2000
 UNKNOWN = "und"
 
@@ -69,16 +69,21 @@ def most_frequent(codes: np.ndarray, counts: np.ndarray, n: int = PROFILE_SIZE)
 def learn_profiles(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
                    id_col: str = "doc_id", text_col: str = "text",
                    lang_col: str = "lang") -> dict[str, list[str]]:
-    """Profiles by language, from at most ``sample_per_language`` documents of each.
+    """Profiles by language, from all documents of each or about ``sample_per_language``.
 
     Rows without an id, a text or a language aren't used. The profiles are as
     long as PROFILE_SIZE, so they fit the driver whatever the corpus.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
                            F.col(text_col).alias("text")).dropna()
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (rows.select("id", "lang").withColumn("n", F.row_number().over(pick))
-              .where(F.col("n") <= sample_per_language).select("id", "lang").distinct())
+    # a language's documents are chosen where they lie, by a bound on the hashes of their ids
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()
+    if not sizes:
+        return {}
+    bounds = labelled.sparkSession.createDataFrame(
+        [(r["lang"], int(min(1.0, sample_per_language / r["n"]) * (1 << 30))) for r in sizes], "lang STRING, bound BIGINT")
+    # one row per language, as many as there are profiles
+    chosen = rows.join(F.broadcast(bounds), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.col("bound"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, Counter] = {}
@@ -93,7 +98,7 @@ def learn_profiles(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LA
                 [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.int64()),
                  pa.array(list(counts.values()), pa.int64())], names=["lang", "gram", "n"])
 
-    counted = (rows.join(chosen, ["id", "lang"], "left_semi").select("lang", "text")
+    counted = (chosen.select("lang", "text")
                .mapInArrow(run, "lang STRING, gram BIGINT, n BIGINT")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
