@@ -130,8 +130,8 @@ def learn_evidence(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
 def with_evidence(docs: DataFrame, evidence: dict[str, tuple[float, ...]],
                   text_col: str = "text") -> DataFrame:
-    """``docs`` with the summed weights for each fault, ``evidence_<fault>``."""
-    names = [f"evidence_{f}" for f in FAULTS]
+    """``docs`` with the summed weights for each fault, ``__evidence_<fault>``."""
+    names = [f"__evidence_{f}" for f in FAULTS]
     schema = StructType([*docs.schema, *(StructField(n, DoubleType()) for n in names)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,12 +163,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Colu
                            F.lit(False).alias("rejected"))
 
     def probability(i: int, prior: Column) -> Column:
-        return 1 / (1 + F.exp(-(F.col(f"evidence_{FAULTS[i]}") + base[i] + prior)))
+        return 1 / (1 + F.exp(-(F.col(f"__evidence_{FAULTS[i]}") + base[i] + prior)))
 
     sited = docs.withColumns({"__host": F.coalesce(host, F.lit("")), "__path": F.coalesce(path, F.lit(""))})
-    scored = with_evidence(sited, evidence, text_col)
-    paths = (with_evidence(sited.select("__host", "__path", text_col), evidence, text_col)
-             .groupBy("__host", "__path")
+    # both the sites' shares and the documents' own verdicts need it
+    scored = stored(with_evidence(sited, evidence, text_col), "quality-evidence")
+    paths = (scored.groupBy("__host", "__path")
              .agg(F.count(F.lit(1)).alias("n"),
                   *(F.sum(probability(i, F.lit(0.0))).alias(f) for i, f in enumerate(FAULTS)))
              .checkpoint())
