@@ -2,7 +2,9 @@
 
 The vocabulary is a JSON file in the format of the ``tokenizers`` library: NFC
 normal form, lower case, words split by a pattern, bytes written as printable
-characters and ``</w>`` at the end of a word. Ids equal those of the library.
+characters and ``</w>`` at the end of a word. Ids equal those of the library,
+whose Unicode tables decide what a letter is and how it is lower-cased: they are
+of another version than Python's.
 
 A short word is encoded on two contiguous arrays, its part boundaries and the
 merge rank of each pair of neighbouring parts: the least rank is found by a
@@ -15,7 +17,6 @@ from __future__ import annotations
 import heapq
 import json
 import re
-import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from quarry.llm.batches import Memo, slices
 
@@ -101,9 +103,11 @@ class WordBpe:
         self.end = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
-        self.word_pattern = regex.compile(
-            next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"]
-                 if p["type"] == "Split"))
+        words = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"]
+                     if p["type"] == "Split")
+        self.ascii_words = regex.compile(words, regex.ASCII).findall
+        self.normalized = Tokenizer.from_str(definition).normalizer.normalize_str
+        self.split_words = pre_tokenizers.Split(Regex(words), "removed", invert=True).pre_tokenize_str
         self.special_pattern = re.compile(
             "(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.alphabet = byte_alphabet()
@@ -122,9 +126,10 @@ class WordBpe:
             if part in self.special:
                 out.append(self.special[part])
                 continue
-            # each character is lower-cased by itself: no final form of sigma
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.word_pattern.findall(part):
+            # ASCII is the same in all versions of Unicode, and quicker to split here
+            words = (self.ascii_words(part.lower()) if part.isascii()
+                     else [word for word, _ in self.split_words(self.normalized(part))])
+            for word in words:
                 out.extend(self._word(word))
         return tuple(out)
 

@@ -119,6 +119,16 @@ def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, docs_per
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_word_bpe_classes_every_character_as_the_library_does():
+    library = Tokenizer.from_file(WORD_BPE)
+    with open(WORD_BPE, encoding="utf-8") as f:
+        ours = bpe.WordBpe(f.read())
+    planes = [*range(0xD800), *range(0xE000, 0x32000), *range(0xE0000, 0xE0200)]
+    for i in range(0, len(planes), 4096):
+        text = " ".join(f"a{chr(c)}b" for c in planes[i:i + 4096])
+        assert list(ours.encode(text)) == library.encode(text, add_special_tokens=False).ids, hex(planes[i])
+
+
 def test_word_bpe_equals_the_tokenizers_library(spark, texts):
     library = Tokenizer.from_file(WORD_BPE)
     odd = [(200, "DON'T Σς É é <|endoftext|>x 한국어 🙂 ½ 12"), (201, "hello" * 500)]
