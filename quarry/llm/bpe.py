@@ -111,7 +111,7 @@ class WordBpe:
         self.special_pattern = re.compile(
             "(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.alphabet = byte_alphabet()
-        self.pieces = Memo(self._pieces)
+        self.words, self.pieces = Memo(self._word, 100_000), Memo(self._pieces)
 
     def _word(self, word: str) -> list[int]:
         parts = [self.alphabet[b] for b in word.encode("utf-8", "surrogatepass")]
@@ -130,7 +130,7 @@ class WordBpe:
             words = (self.ascii_words(part.lower()) if part.isascii()
                      else [word for word, _ in self.split_words(self.normalized(part))])
             for word in words:
-                out.extend(self._word(word))
+                out.extend(self.words[word])
         return tuple(out)
 
     def encode(self, text: str | None) -> Iterator[int]:
