@@ -6,10 +6,11 @@ characters and ``</w>`` at the end of a word. Ids equal those of the library,
 whose Unicode tables decide what a letter is and how it is lower-cased: they are
 of another version than Python's.
 
-A short word is encoded on two contiguous arrays, its part boundaries and the
-merge rank of each pair of neighbouring parts: the least rank is found by a
-scan, the boundary between its parts deleted, and the ranks beside it looked up
-again. Words repeat, so each task keeps the results of those it has seen.
+A short word is encoded on contiguous arrays that hold where its parts begin and
+the merge rank of each part with the next: the least rank is found by a scan, the
+boundary between its parts deleted, and the ranks beside it looked up again. All
+new words of some documents take these steps together. Stretches of text repeat,
+so each task keeps the ids of those it has seen.
 """
 
 from __future__ import annotations
@@ -17,24 +18,28 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
-from tokenizers import Regex, Tokenizer, pre_tokenizers
+from tokenizers import Regex, normalizers, pre_tokenizers
 
-from quarry.llm.batches import Memo, slices
+from quarry.llm.batches import slices
 
 # Longer words are merged through a heap, as scans take quadratic time.
 SHORT_WORD = 200
-_NEVER = float("inf")
+# New words that are merged together, and stretches of text that a task remembers.
+WORDS_AT_ONCE = 10_000
+KNOWN_STRETCHES = 500_000
+_NEVER = np.iinfo(np.int64).max
 
 
 def byte_alphabet() -> list[str]:
@@ -45,27 +50,50 @@ def byte_alphabet() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-def merge_by_scan(parts: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """Merge neighbouring parts in order of rank, the leftmost of equal ones first."""
-    text, bounds = "".join(parts), [0]
-    for p in parts:
-        bounds.append(bounds[-1] + len(p))
+class PairRanks:
+    """Ranks of all pairs of token ids that can be merged, and what they give."""
 
-    def rank(i: int) -> float:
-        if i < 0 or i + 2 >= len(bounds):
-            return _NEVER
-        a, b, c = bounds[i:i + 3]
-        return ranks.get((text[a:b], text[b:c]), _NEVER)
+    def __init__(self, pairs: np.ndarray, merged: np.ndarray, n_tokens: int):
+        keys = pairs[:, 0] * n_tokens + pairs[:, 1]
+        self.n_tokens, self.merged = n_tokens, merged
+        self.order = np.argsort(keys, kind="stable")
+        self.keys = keys[self.order]
 
-    pairs = [ranks.get(pair, _NEVER) for pair in zip(parts, parts[1:])]
-    while pairs and (least := min(pairs)) != _NEVER:
-        i = pairs.index(least)
-        del bounds[i + 1], pairs[i]
-        if i < len(pairs):
-            pairs[i] = rank(i)
-        if i:
-            pairs[i - 1] = rank(i - 1)
-    return [text[a:b] for a, b in zip(bounds, bounds[1:])]
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, or _NEVER; no part at all is -1."""
+        keys = np.where((left < 0) | (right < 0), -1, left * self.n_tokens + right)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.order[at], _NEVER)
+
+
+def merge_by_scan(parts: np.ndarray, ranks: PairRanks) -> np.ndarray:
+    """Merge neighbouring parts in order of rank, the leftmost of equal ones first.
+
+    Each row holds the token ids of one word, then -1. A merged part stays where its
+    first one began; where a boundary was deleted, the result has -1.
+    """
+    n, width = parts.shape
+    # two more columns: the ends after the last part and before the first one
+    part = np.pad(parts, ((0, 0), (0, 2)), constant_values=-1)
+    after = np.tile(np.arange(1, width + 3), (n, 1))
+    before = np.tile(np.arange(-1, width + 1), (n, 1))
+    rank = ranks.of(part[:, :width], part[:, 1:width + 1])
+    rows = np.arange(n)
+    while len(rows):
+        i = rank[rows].argmin(1)
+        least = rank[rows, i]
+        going = least != _NEVER
+        rows, i, least = rows[going], i[going], least[going]
+        gone = after[rows, i]
+        following, leading = after[rows, gone], before[rows, i]
+        part[rows, i], part[rows, gone] = ranks.merged[least], -1
+        after[rows, i], before[rows, following] = following, i
+        rank[rows, gone] = _NEVER
+        rank[rows, i] = ranks.of(part[rows, i], part[rows, following])
+        inner = leading >= 0
+        rows_in, leading = rows[inner], leading[inner]
+        rank[rows_in, leading] = ranks.of(part[rows_in, leading], part[rows_in, i[inner]])
+    return part[:, :width]
 
 
 def merge_by_heap(parts: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
@@ -91,6 +119,32 @@ def merge_by_heap(parts: list[str], ranks: dict[tuple[str, str], int]) -> list[s
     return [p for p in parts if p is not None]
 
 
+class IdLists:
+    """Lists of token ids, one after the other in a single array."""
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray):
+        self.ids, self.sizes = ids, sizes
+        self.starts = np.cumsum(sizes) - sizes
+
+    def take(self, chosen: np.ndarray) -> IdLists:
+        """The ``chosen`` lists, in that order."""
+        sizes = self.sizes[chosen]
+        shift = np.repeat(self.starts[chosen] - (np.cumsum(sizes) - sizes), sizes)
+        return IdLists(self.ids[shift + np.arange(len(shift))], sizes)
+
+    def summed(self, groups: np.ndarray) -> IdLists:
+        """Neighbouring lists as one, given how many lists go to each."""
+        ends = np.cumsum(groups)
+        total = np.r_[0, np.cumsum(self.sizes)]
+        return IdLists(self.ids, total[ends] - total[ends - groups])
+
+    def __add__(self, other: IdLists) -> IdLists:
+        return IdLists(np.r_[self.ids, other.ids], np.r_[self.sizes, other.sizes])
+
+
+NO_LISTS = IdLists(np.zeros(0, np.int32), np.zeros(0, np.int64))
+
+
 class WordBpe:
     """Encoder and decoder of one vocabulary file."""
 
@@ -98,45 +152,113 @@ class WordBpe:
         spec = json.loads(definition)
         model = spec["model"]
         self.ids = dict(model["vocab"])
-        self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i
-                      for i, m in enumerate(model["merges"])}
+        merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        self.ranks = {pair: i for i, pair in enumerate(merges)}
+        self.pair_ranks = PairRanks(
+            np.array([[self.ids[a], self.ids[b]] for a, b in merges]),
+            np.array([self.ids[a + b] for a, b in merges]), max(self.ids.values()) + 1)
         self.end = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
+        # line breaks part the stretches of text that are split together
         words = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"]
-                     if p["type"] == "Split")
+                     if p["type"] == "Split") + r"|\n"
         self.ascii_words = regex.compile(words, regex.ASCII).findall
-        self.normalized = Tokenizer.from_str(definition).normalizer.normalize_str
+        self.normalized = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
         self.split_words = pre_tokenizers.Split(Regex(words), "removed", invert=True).pre_tokenize_str
         self.special_pattern = re.compile(
             "(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.alphabet = byte_alphabet()
-        self.words, self.pieces = Memo(self._word, 100_000), Memo(self._pieces)
+        self.byte_ids = np.array([self.ids[c] for c in self.alphabet])
+        self.last_ids = np.array([self.ids[c + self.end] for c in self.alphabet])
+        self.known: dict[str, int] = {}
+        self.known_ids = NO_LISTS
 
-    def _word(self, word: str) -> list[int]:
-        parts = [self.alphabet[b] for b in word.encode("utf-8", "surrogatepass")]
+    def _long_word(self, word: bytes) -> list[int]:
+        parts = [self.alphabet[b] for b in word]
         parts[-1] += self.end
-        merge = merge_by_scan if len(parts) <= SHORT_WORD else merge_by_heap
-        return [self.ids[p] for p in merge(parts, self.ranks) if p in self.ids]
-
-    def _pieces(self, chunk: bytes) -> tuple[int, ...]:
-        """Ids of a stretch of text without ASCII white space."""
-        text, out = chunk.decode("utf-8", "surrogatepass"), []
-        for part in self.special_pattern.split(text) if self.special_pattern else [text]:
-            if part in self.special:
-                out.append(self.special[part])
-                continue
-            # ASCII is the same in all versions of Unicode, and quicker to split here
-            words = (self.ascii_words(part.lower()) if part.isascii()
-                     else [word for word, _ in self.split_words(self.normalized(part))])
-            for word in words:
-                out.extend(self.words[word])
-        return tuple(out)
-
-    def encode(self, text: str | None) -> Iterator[int]:
-        """Ids of the whole text; special tokens only where their strings stand in it."""
-        chunks = (text or "").encode("utf-8", "surrogatepass").split()
-        return chain.from_iterable(map(self.pieces.__getitem__, chunks))
+        return [self.ids[p] for p in merge_by_heap(parts, self.ranks)]
+
+    def _encode_words(self, words: pa.StringArray) -> IdLists:
+        """Ids of each word; words of about the same length are merged together."""
+        data = words.cast(pa.large_binary())
+        starts = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
+        letters = np.frombuffer(data.buffers()[2] or b"", np.uint8)
+        sizes, low, order, found = np.diff(starts), 0, [], NO_LISTS
+        for width in (4, 6, 8, 10, 12, 16, 24, 48, 96, SHORT_WORD):
+            chosen = np.flatnonzero((sizes > low) & (sizes <= width))
+            low = width
+            for start in range(0, len(chosen), WORDS_AT_ONCE):
+                some = chosen[start:start + WORDS_AT_ONCE]
+                at = np.arange(width)
+                filled = at < sizes[some, None]
+                parts = np.full(filled.shape, -1)
+                parts[filled] = self.byte_ids[letters[(starts[some, None] + at)[filled]]]
+                parts[np.arange(len(some)), sizes[some] - 1] = self.last_ids[letters[starts[some + 1] - 1]]
+                merged = merge_by_scan(parts, self.pair_ranks)
+                kept = merged >= 0
+                order.append(some)
+                found += IdLists(merged[kept].astype(np.int32), kept.sum(1))
+        for i in np.flatnonzero(sizes > SHORT_WORD):
+            ids = self._long_word(data[i].as_py())
+            order.append([i])
+            found += IdLists(np.array(ids, np.int32), np.array([len(ids)]))
+        return found.take(np.argsort(np.concatenate(order))) if order else found
+
+    def _encode_plain(self, stretches: list[str]) -> IdLists:
+        """Ids of each stretch; none has a special token, and all are ASCII or none is."""
+        if not stretches:
+            return NO_LISTS
+        text = "\n".join(stretches) + "\n"
+        # ASCII is the same in all versions of Unicode, and quicker to split here
+        words = (self.ascii_words(text.lower()) if text.isascii()
+                 else [word for word, _ in self.split_words(self.normalized(text))])
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        of = coded.indices.to_numpy()
+        ends = np.flatnonzero(of == coded.dictionary.index("\n").as_py())
+        encoded = self._encode_words(coded.dictionary).take(np.delete(of, ends))
+        # the line breaks before each end aren't in the lists
+        return encoded.summed(np.diff(ends, prepend=-1) - 1)
+
+    def _with_special(self, stretch: str) -> IdLists:
+        found = NO_LISTS
+        for part in filter(None, self.special_pattern.split(stretch)):
+            found += (IdLists(np.array([self.special[part]], np.int32), np.array([1]))
+                      if part in self.special else self._encode_plain([part]))
+        return found.summed(np.array([len(found.sizes)]))
+
+    def _learn(self, stretches: list[str]) -> None:
+        """Remember the ids of stretches of text without ASCII white space."""
+        special = []
+        if self.special_pattern and self.special_pattern.search("\n".join(stretches)):
+            special = [s for s in stretches if self.special_pattern.search(s)]
+            stretches = [s for s in stretches if not self.special_pattern.search(s)]
+        ascii_only = [s for s in stretches if s.isascii()]
+        others = [s for s in stretches if not s.isascii()]
+        found = self._encode_plain(ascii_only) + self._encode_plain(others)
+        for stretch in special:
+            found += self._with_special(stretch)
+        self.known.update(zip(chain(ascii_only, others, special), count(len(self.known))))
+        self.known_ids += found
+
+    def encode_all(self, texts: pa.StringArray) -> pa.ListArray:
+        """Ids of each whole text; special tokens only where their strings stand in it."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        stretches = split.flatten().dictionary_encode()
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [s for s in distinct if s not in self.known]
+        if len(self.known) + len(new) > KNOWN_STRETCHES:
+            self.known, self.known_ids, new = {}, NO_LISTS, distinct
+        self._learn(new)
+        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        found = (self.known_ids.take(numbers[stretches.indices.to_numpy()])
+                 .summed(pc.list_value_length(split).to_numpy()))
+        ends = np.r_[0, np.cumsum(found.sizes)]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.ids, pa.int32()))
+
+    def encode(self, text: str | None) -> list[int]:
+        """Ids of one text."""
+        return self.encode_all(pa.array([text], pa.string()))[0].as_py()
 
     def decode(self, ids: list[int]) -> str:
         """The vocabulary's tokens, joined by one space."""
@@ -166,11 +288,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", out: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(name)
         for batch in slices(batches):
-            ids, ends = array("i"), array("i", [0])
-            for text in batch.column(batch.num_columns - 1):
-                ids.extend(bpe.encode(text.as_py()))
-                ends.append(len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            lists = bpe.encode_all(batch.column(batch.num_columns - 1))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*kept, out])
 
     fields = StructType([*docs.select(*kept).schema, StructField(out, ArrayType(IntegerType()))])
