@@ -236,8 +236,10 @@ def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", out: s
     word. An item can be found once in a row, at its best score; that of an item in parts is
     the mean score of those found. Items are indexed in
     shares of about 20,000. Each share is searched by a job of its own, which stores
-    what it finds, so only one index at a time is in memory.
+    what it finds, so only one index at a time is in memory. A column of ``docs`` that
+    is named ``out`` is replaced.
     """
+    docs = docs.drop(out)
     indexes, shares = build_indexes(
         items.select(F.col(id_col).cast("long").alias("id"), F.col(item_col).alias("text")).dropna().distinct())
     # equal texts have equal leaks, so two hashes of the text say where they belong

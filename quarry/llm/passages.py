@@ -203,8 +203,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id",
     with a smaller id; what is removed elsewhere plays no part. ``kept_text``
     joins the other words by one space. Null texts have no words. Documents
     without an id are left whole and take nothing from others; rows that repeat
-    an id take nothing from each other.
+    an id take nothing from each other. Columns of ``docs`` with the names of these
+    results are replaced.
     """
+    docs = docs.drop("n_words", "n_removed", "kept_text")
     keyed = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
              .where("doc_id IS NOT NULL").withColumn("h", F.xxhash64("text")))
 

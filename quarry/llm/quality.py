@@ -153,8 +153,10 @@ def judge_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Colu
 
     ``host`` and ``path`` say where a document comes from; null is a site like any
     other. Texts without words have no evidence and are judged by their site alone.
-    Without labels nothing is rejected.
+    Without labels nothing is rejected. Columns of ``docs`` with the names of these
+    results are replaced.
     """
+    docs = docs.drop(*(f"p_{f}" for f in FAULTS), "rejected")
     columns = docs.columns
     evidence = learn_evidence(docs, labels, id_col, text_col)
     base = evidence.pop("", None)

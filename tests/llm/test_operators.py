@@ -98,6 +98,28 @@ def test_one_row_of_each_group_stays(spark):
     assert got == sorted(want, key=str)
 
 
+def test_stages_keep_columns_named_like_their_own(spark, tmp_path):
+    rng = random.Random(8)
+    item, shared = invented(rng, 20), invented(rng, 15)
+    made_up = [(i, f"{invented(rng, 30)} {shared}", "en", "web", 9, "mine", i, "own") for i in range(12)]
+    made_up.append((12, f"{invented(rng, 9)} {item}", "en", "web", 9, "mine", 12, "own"))
+    docs = spark.createDataFrame(made_up, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, "
+                                          "p_toxic STRING, n_removed INT, leaks STRING")
+    spark.createDataFrame([(i, i % 2, 0) for i in range(6)], "doc_id BIGINT, quality INT, toxic INT").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, item)], "item_id BIGINT, text STRING").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        left[name] = {r["doc_id"]: r["text"] for r in kept.collect()
+                      if (r["p_toxic"], r["n_removed"], r["leaks"]) == ("mine", r["doc_id"], "own")}
+        assert len(left[name]) == kept.count(), name
+    assert set(left["near duplicates"]) == set(range(13))
+    assert [i for i, text in left["repeated passages"].items() if shared in text] == [0]
+    assert set(left["benchmark leaks"]) == set(range(12))
+
+
 @pytest.mark.parametrize("docs_per_part", [3, passages.DOCS_PER_PART])
 def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, docs_per_part):
     monkeypatch.setattr(passages, "DOCS_PER_PART", docs_per_part)
