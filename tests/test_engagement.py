@@ -62,6 +62,19 @@ def test_approx_distinct_daily_within_five_percent(spark, root):
         assert r["events"] == events
 
 
+def test_approx_distinct_daily_keeps_no_sketch_per_event(spark, tmp_path, capsys):
+    spark.sql("""SELECT id DIV 2 AS event_id, IF(id < 4, NULL, TIMESTAMP'2026-03-01 12:00:00Z') AS received_at,
+                 CAST(id % 3 AS STRING) AS device_id, CAST(NULL AS BIGINT) AS account_id FROM range(20)""") \
+        .write.parquet(f"{tmp_path}/app_events.parquet")
+    daily = ae.approx_distinct_daily(spark, str(tmp_path))
+    assert sorted((str(r["day"]), r["devices"], r["accounts"], r["events"]) for r in daily.collect()) \
+        == [("2026-03-01", 3, 0, 8), ("None", 3, 0, 2)]
+    daily.explain()
+    by_event = [line for line in capsys.readouterr().out.splitlines() if "keys=" in line
+                and "event_id" in line.split("functions=")[0]]
+    assert by_event and not any("approx_count_distinct" in line for line in by_event)
+
+
 def test_daily_active_law(spark, root):
     for r in eg.daily_active_accounts(spark, root).collect():
         assert r["dau"] <= r["wau"] <= r["mau"]
